@@ -46,6 +46,10 @@ FEATURE_HISTORY_ROWS = 35
 # so a block that begins this many rows early reproduces the full recursion.
 EMA_WARMUP_ROWS = 2048
 
+# The run clock of the batch jobs: the end of the stored data.  Jobs take ``as_of`` as a
+# parameter and never read the wall clock, so reruns give the same results.
+RUN_AS_OF = _dt.datetime(2026, 12, 1, 0, 0, 0)
+
 # Freshness and refresh windows of the bar store.
 STALE_AFTER = _dt.timedelta(hours=2)
 BOOTSTRAP_DAYS = 1461

@@ -138,6 +138,11 @@ def ticks_to_flat_bars(ticks: DataFrame) -> DataFrame:
                     F.lit(0.0).alias("volume"), "tick_id")
 
 
+def history_as_store(history: DataFrame) -> DataFrame:
+    """Stored history rows in the live store layout (no tick_id)."""
+    return history.select(*BAR_COLUMNS, "load_id").withColumn("tick_id", F.lit(None).cast("long"))
+
+
 def append_flat_bars(history: DataFrame, flat: DataFrame, appended_ids: DataFrame | None = None) -> DataFrame:
     """Bag union of the stored history and the flat bars not appended before.
 

@@ -29,21 +29,26 @@ DEFAULT_BLOCK_ROWS = 65536
 DEFAULT_BUCKET_SECONDS = 86400
 
 
-def number_rows(df: DataFrame, key: str = "token", order: str = "ts",
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def number_rows(df: DataFrame, key: str | list[str] = "token", order: str | list[str] = "ts",
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, bucket=None) -> DataFrame:
     """Add ``t``, the zero-based position of each row in its key's ``order``.
 
-    ``order`` must be unique within a key.  The per-(key, bucket) counts form a table of
-    at most (keys x time span / bucket) rows; its prefix sum gives each bucket's first
-    row number, so no task ever sees a whole series.
+    ``order`` must be unique within a key.  Rows are grouped into buckets that are
+    monotone in ``order`` (by default: days of the first order column, a time); the
+    per-(key, bucket) counts form a small table whose prefix sum gives each bucket's
+    first row number, so no task ever sees a whole series.
     """
-    step = int(bucket_seconds) * 1_000_000
-    b = df.withColumn("_bucket", F.floor(epoch_micros(order) / F.lit(step)))
-    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
-    return (b.join(offsets, [key, "_bucket"])
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
+    if bucket is None:
+        step = int(bucket_seconds) * 1_000_000
+        bucket = F.floor(epoch_micros(orders[0]) / F.lit(step))
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*orders)
+    return (b.join(offsets, [*keys, "_bucket"])
             .withColumn(ROW, (F.col("_start") + F.row_number().over(within) - 1).cast("long"))
             .drop("_bucket", "_start"))
 

@@ -60,18 +60,20 @@ def with_anchor(clean: DataFrame, anchor_vol: DataFrame, bucket_seconds: int = D
 
 def indicator_frame(series: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, future: int = 0,
-                    extra_windows=None) -> DataFrame:
+                    extra_windows=None, ema: bool = True) -> DataFrame:
     """Returns, EMA, trend, bands, regime and volume ratio of an ordered bar series.
 
     ``series`` has one row per (token, ts).  The result keeps the block columns, so
-    callers can add more row windows before calling ``owned``.
+    callers can add more row windows before calling ``owned``.  Without ``ema`` the
+    blocks need only the rolling windows' history.
     """
-    history = max(config.FEATURE_HISTORY_ROWS, config.EMA_WARMUP_ROWS)
+    history = max(config.FEATURE_HISTORY_ROWS, config.EMA_WARMUP_ROWS) if ema else config.FEATURE_HISTORY_ROWS
     blocks = with_blocks(number_rows(series, bucket_seconds=bucket_seconds), block_rows,
                          history=history, future=future)
     w = block_window()
-    f = ind.with_ema(blocks)
-    f = ind.with_trend(f)
+    f = blocks
+    if ema:
+        f = ind.with_trend(ind.with_ema(f))
     f = ind.with_returns(f, w)
     f = ind.with_bollinger(f, w)
     f = ind.with_volume_ratio(f, w)
@@ -160,6 +162,24 @@ def minute_bar_features(minute_bars: DataFrame, block_rows: int = DEFAULT_BLOCK_
                     "volatility_regime", "ema")
 
 
+def clean_series_indicators(history: DataFrame, ema: bool = True, params: DataFrame | None = None,
+                            block_rows: int = DEFAULT_BLOCK_ROWS,
+                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Indicators (and, given ``params``, forward labels) of every clean bar; no anchor needed."""
+    series = clean_bars(history)
+    label = params is not None
+    if label:
+        series = with_settings(series, params).withColumnRenamed("label_move", "move") \
+            .drop("listed", "min_probability", "take_profit", "stop_loss")
+
+    def label_window(df, w):
+        return ind.with_forward_label(df, w) if label else df
+
+    return owned(indicator_frame(series, block_rows=block_rows, bucket_seconds=bucket_seconds,
+                                 future=config.LABEL_HORIZON if label else 0,
+                                 extra_windows=label_window, ema=ema))
+
+
 def feature_vectors(training: DataFrame) -> DataFrame:
     """The nine features of each training row as one array, in the model's order."""
     return training.select("token", "ts", "label",
