@@ -61,7 +61,19 @@ NEGATORS = (
     "seldom", "despite",
 )
 
-_PUNCT = r"""^[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]+|[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]+$"""
+_PUNCT_CLASS = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
+_EDGE_PUNCT = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
+# Tokens are whitespace runs; a one-character run is never a word, and stripping edge
+# punctuation only applies when more than two characters remain, so the kept tokens
+# are exactly the runs of two or more characters.
+_TOKEN = r"\S{2,}"
+# A kept token with no lower-case letter and at least one capital.
+_CAPS_TOKEN = r"(?:^|\s)(?=\S{2})[^\sa-z]*[A-Z][^\sa-z]*(?=\s|$)"
+# A kept token that is not all capitals.
+_NON_CAPS_TOKEN = r"(?:^|\s)(?=\S{2})(?:\S*[a-z]\S*|[^\sA-Z]+)(?=\s|$)"
+# Text before the first token that reads "but" once its edge punctuation is stripped.
+_BUT_TOKEN = f"(?i)(?<!\\S){_PUNCT_CLASS}*but{_PUNCT_CLASS}*(?!\\S)"
+_BEFORE_BUT = f"(?is)^(.*?){_BUT_TOKEN}"
 
 
 def override_lexicon(spark: SparkSession) -> DataFrame:
@@ -75,12 +87,10 @@ def merge_lexicon(base: DataFrame, overrides: DataFrame) -> DataFrame:
         overrides.select("word", "valence").withColumn("source", F.lit("override")))
 
 
-def _tokens(text: Column) -> Column:
-    """Whitespace tokens, stripped of edge punctuation when more than two letters remain."""
-    raw = F.split(F.trim(text), r"\s+")
-    stripped = F.transform(raw, lambda w: F.when(F.length(F.regexp_replace(w, _PUNCT, "")) > 2,
-                                                 F.regexp_replace(w, _PUNCT, "")).otherwise(w))
-    return F.filter(stripped, lambda w: F.length(w) > 1)
+def _strip(w: Column) -> Column:
+    """Edge punctuation removed when more than two characters remain."""
+    bare = F.regexp_replace(w, _EDGE_PUNCT, "")
+    return F.when(F.length(bare) > 2, bare).otherwise(w)
 
 
 def _is_caps(w: Column) -> Column:
@@ -104,33 +114,39 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
     dampeners = F.array(*[F.lit(w) for w in DAMPENERS])
     negators = F.array(*[F.lit(w) for w in NEGATORS])
 
-    base = df.select(*keys, F.col(text).alias("_text")).withColumn("_toks", _tokens(F.col("_text")))
-    lower = F.transform("_toks", lambda w: F.lower(w))
-    n_caps = F.size(F.filter("_toks", _is_caps))
+    txt = F.coalesce(F.col(text), F.lit(""))
+    toks = F.regexp_extract_all(txt, F.lit(_TOKEN), 0)
+    base = df.select(*keys, txt.alias("_text"), toks.alias("toks"))
+    n = F.size("toks")
+    none = F.array(F.lit(None).cast("string"))
+
+    def shifted(k: int) -> Column:
+        pad = F.concat(*([none] * k)) if k > 1 else none
+        return F.concat(pad, F.slice("toks", 1, F.greatest(n - k, F.lit(0))))
+
+    but_at = F.when(F.col("_text").rlike(_BUT_TOKEN),
+                    F.size(F.regexp_extract_all(F.regexp_extract("_text", _BEFORE_BUT, 1), F.lit(_TOKEN), 0)) + 1) \
+        .otherwise(F.lit(0))
     base = base.select(
-        *keys, "_text",
-        F.exists("_toks", lambda w: ~_is_caps(w)).alias("_has_lower"),
-        (n_caps > 0).alias("_has_caps"),
-        F.array_position(lower, "but").alias("_but"),
-        F.transform("_toks", lambda w, i: F.struct(
-            w.alias("w"), i.alias("i"),
-            F.when(i >= 1, F.element_at("_toks", i)).alias("p1"),
-            F.when(i >= 2, F.element_at("_toks", i - 1)).alias("p2"),
-            F.when(i >= 3, F.element_at("_toks", i - 2)).alias("p3"))).alias("_items"),
-        F.least(F.size(F.split(F.coalesce("_text", F.lit("")), "!", -1)) - 1,
-                F.lit(MAX_EXCLAMATIONS)).alias("_bangs"),
+        *keys,
+        (F.col("_text").rlike(_CAPS_TOKEN) & F.col("_text").rlike(_NON_CAPS_TOKEN)).alias("_cap_diff"),
+        but_at.alias("_but"),
+        F.least(F.size(F.split("_text", "!", -1)) - 1, F.lit(MAX_EXCLAMATIONS)).alias("_bangs"),
+        "toks", shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"),
     )
-    cap_diff = F.col("_has_caps") & F.col("_has_lower")
-    tok = base.select(*keys, "_but", cap_diff.alias("_cap_diff"), F.explode("_items").alias("it"))
+    tok = base.select(*keys, "_but", "_cap_diff",
+                      F.posexplode(F.arrays_zip("toks", "p1", "p2", "p3")).alias("_i", "it"))
+    tok = tok.select(*keys, "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
+                     *[_strip(F.col(f"it.{k}")).alias(f"_{k}") for k in ("p1", "p2", "p3")])
     lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").alias("_v"))
-    tok = tok.join(F.broadcast(lex), F.lower(F.col("it.w")) == F.col("_lw"), "inner")
+    tok = tok.join(F.broadcast(lex), F.lower(F.col("_w")) == F.col("_lw"), "inner")
 
     v = F.col("_v")
-    v = v + F.when(_is_caps(F.col("it.w")) & F.col("_cap_diff"),
+    v = v + F.when(_is_caps(F.col("_w")) & F.col("_cap_diff"),
                    F.when(v > 0, F.lit(CAPS_BOOST)).otherwise(F.lit(-CAPS_BOOST))).otherwise(F.lit(0.0))
 
     def booster(prev: str, factor: float) -> Column:
-        p = F.col(f"it.{prev}")
+        p = F.col(f"_{prev}")
         pl = F.lower(p)
         step = (F.when(F.array_contains(boosters, pl), F.lit(BOOST))
                 .when(F.array_contains(dampeners, pl), F.lit(-BOOST))
@@ -143,9 +159,9 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
 
     v = v + booster("p1", 1.0) + booster("p2", 0.95) + booster("p3", 0.9)
     for prev in ("p1", "p2", "p3"):
-        v = v * F.when(F.array_contains(negators, F.lower(F.col(f"it.{prev}"))), F.lit(NEGATION)) \
+        v = v * F.when(F.array_contains(negators, F.lower(F.col(f"_{prev}"))), F.lit(NEGATION)) \
             .otherwise(F.lit(1.0))
-    pos = F.col("it.i") + 1
+    pos = F.col("_i") + 1
     v = v * (F.when(F.col("_but") == 0, F.lit(1.0))
              .when(pos < F.col("_but"), F.lit(BUT_BEFORE))
              .when(pos > F.col("_but"), F.lit(BUT_AFTER))
