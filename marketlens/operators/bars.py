@@ -25,12 +25,16 @@ def _desc_rank(c: Column) -> tuple[Column, Column]:
 
 
 def store_arrival_key() -> Column:
-    """Arrival order of stored rows: larger load_id, then larger close, then larger volume."""
-    close_nn, close_v = _desc_rank(F.col("close"))
-    vol_nn, vol_v = _desc_rank(F.col("volume"))
-    return F.struct(F.coalesce(F.col("load_id"), F.lit(-1)).alias("load_id"),
-                    close_nn.alias("c_nn"), close_v.alias("c"),
-                    vol_nn.alias("v_nn"), vol_v.alias("v"))
+    """Arrival order of stored rows: larger load_id, then larger close, then larger volume.
+
+    Rows still tied are ordered by open, high and low (NULL lowest) so the pick is
+    deterministic.
+    """
+    ranks = []
+    for c in ("close", "volume", "open", "high", "low"):
+        nn, v = _desc_rank(F.col(c))
+        ranks += [nn.alias(f"{c}_nn"), v.alias(c)]
+    return F.struct(F.coalesce(F.col("load_id"), F.lit(-1)).alias("load_id"), *ranks)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column, columns: list[str]) -> DataFrame:
@@ -72,8 +76,9 @@ def upsert_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:
                                 F.col("exported_at"),
                                 F.col("line_no"),
                                 F.struct(F.lit(-1).cast("long").alias("load_id"),
-                                         F.lit(True).alias("c_nn"), F.lit(0.0).alias("c"),
-                                         F.lit(True).alias("v_nn"), F.lit(0.0).alias("v")).alias("store"))
+                                         *[x for c in ("close", "volume", "open", "high", "low")
+                                           for x in (F.lit(True).alias(f"{c}_nn"), F.lit(0.0).alias(c))])
+                                .alias("store"))
                        .alias("_arrival"),
                        F.lit("export").alias("source"))
     merged = latest_per_key(s.unionByName(u), ["token", "ts"], F.col("_arrival"),

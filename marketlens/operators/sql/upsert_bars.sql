@@ -27,15 +27,17 @@ WITH f AS (
 ), allrows AS (
   SELECT token, ts, open, high, low, close, volume, 'store' AS source,
          0 AS src, TIMESTAMP '0001-01-01 00:00:00' AS exported_at, 0 AS line_no, load_id,
-         (close IS NOT NULL) AS c_nn, close AS c, (volume IS NOT NULL) AS v_nn, volume AS vv
+         (close IS NOT NULL) AS c_nn, close AS c, (volume IS NOT NULL) AS v_nn, volume AS vv,
+         (open IS NOT NULL) AS o_nn, open AS oo, (high IS NOT NULL) AS h_nn, high AS hh, (low IS NOT NULL) AS l_nn, low AS ll
   FROM bar_history
   UNION ALL
-  SELECT token, ts, open, high, low, close, volume, 'export', 1, exported_at, line_no, -1, true, 0.0, true, 0.0
+  SELECT token, ts, open, high, low, close, volume, 'export', 1, exported_at, line_no, -1, true, 0.0, true, 0.0, true, 0.0, true, 0.0, true, 0.0
   FROM ex WHERE ts IS NOT NULL AND close IS NOT NULL
 )
 SELECT token, ts, open, high, low, close,
        CASE WHEN volume::VARCHAR IN ('nan', '-nan') THEN NULL ELSE volume END AS volume, source
 FROM (SELECT *, row_number() OVER (PARTITION BY token, ts
-          ORDER BY src DESC, exported_at DESC, line_no DESC, load_id DESC, c_nn DESC, c DESC, v_nn DESC, vv DESC) AS rn
+          ORDER BY src DESC, exported_at DESC, line_no DESC, load_id DESC, c_nn DESC, c DESC, v_nn DESC, vv DESC,
+          o_nn DESC, oo DESC, h_nn DESC, hh DESC, l_nn DESC, ll DESC) AS rn
       FROM allrows)
 WHERE rn = 1
