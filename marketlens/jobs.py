@@ -501,3 +501,81 @@ def dashboard_views(spark, tables_dir):
     counts = v["sentiment_counts"].select(F.lit("sentiment_counts").alias("view"), F.lit("all").alias("key"),
                                           F.to_json(F.struct("*")).alias("row"))
     return board.unionByName(feed).unionByName(counts)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream reads one stored table as files landing in ``tables_dir`` and runs until
+# everything available is processed; the checkpoint and outputs live in a new folder.
+
+def _stream_dirs(spark, name):
+    ws = new_workspace(spark, name)
+    return ws, os.path.join(ws, "checkpoint")
+
+
+def stream_tick_bars(spark, tables_dir):
+    """Flat bars of arriving ticks, appended once per tick id through the file sink."""
+    from marketlens.streaming.bars import stream_tick_bars as run
+
+    ws, ckpt = _stream_dirs(spark, "stream_tick_bars")
+    store = run(spark, tables_dir, os.path.join(ws, "bar_store"), ckpt, glob="ticks.parquet")
+    return spark.read.parquet(store).select(*BR.BAR_COLUMNS, "tick_id")
+
+
+def _stream_bars(spark, tables_dir, name, seconds):
+    from marketlens.streaming.bars import stream_ohlcv_bars
+
+    ws, ckpt = _stream_dirs(spark, name)
+    out = stream_ohlcv_bars(spark, tables_dir, ws, ckpt, seconds, glob="ticks.parquet")
+    return spark.read.parquet(out["bars"]).select("token", "ts", "open", "high", "low", "close", "volume",
+                                                  "n_ticks")
+
+
+def stream_hourly_bars(spark, tables_dir):
+    """Hourly OHLCV bars by event time from arriving ticks, late ticks accepted up to 7 hours."""
+    return _stream_bars(spark, tables_dir, "stream_hourly_bars", 3600)
+
+
+def stream_minute_bars(spark, tables_dir):
+    """One-minute OHLCV bars by event time from arriving ticks."""
+    return _stream_bars(spark, tables_dir, "stream_minute_bars", 60)
+
+
+def stream_news_ingest(spark, tables_dir):
+    """Articles stored by the continuous ingest of arriving search responses."""
+    from marketlens.streaming.news import stream_news_ingest as run
+
+    tb = _t(spark, tables_dir)
+    ws, ckpt = _stream_dirs(spark, "stream_news_ingest")
+    out = run(spark, tables_dir, tb.news_log, NI.scoring_lexicon(tb.lexicon), ws, ckpt,
+              glob="article_responses.parquet")
+    return spark.read.parquet(out["stored"]).select(*NI.STORED_COLUMNS)
+
+
+def stream_news_alerts(spark, tables_dir):
+    """One alert per distinct stored title, never repeating a title already sent."""
+    from marketlens.streaming.news import stream_news_alerts as run
+
+    ws, ckpt = _stream_dirs(spark, "stream_news_alerts")
+    path = run(spark, tables_dir, _t(spark, tables_dir).alert_outbox, ws, ckpt, glob="news_log.parquet")
+    return spark.read.parquet(path).select("alert_key", "kind", "news_id", "created_at")
+
+
+def stream_signal_board(spark, tables_dir):
+    """The latest signal per token, kept current as signal rows arrive."""
+    from marketlens.streaming.signals import latest_board, stream_signal_board as run
+
+    ws, ckpt = _stream_dirs(spark, "stream_signal_board")
+    return latest_board(spark, run(spark, tables_dir, ws, ckpt, glob="signal_log.parquet"))
+
+
+def stream_signal_scan(spark, tables_dir):
+    """Signal rows logged by scanning every token on each batch of arriving ticks."""
+    from marketlens.streaming.signals import stream_signal_scan as run
+
+    tb = _t(spark, tables_dir)
+    root = _ensure_models(spark, tables_dir)
+    ws, ckpt = _stream_dirs(spark, "stream_signal_scan")
+    out = run(spark, tables_dir, tb.bar_history, tb.token_params, tb.signal_log, tb.alert_outbox, root, ws, ckpt,
+              AS_OF, glob="ticks.parquet")
+    return spark.read.parquet(out["signal_log"]).drop("batch_id")
