@@ -102,27 +102,34 @@ def _auc(scored: DataFrame) -> float | None:
     return float(ev.evaluate(scored))
 
 
-def fit_token_models(spark: SparkSession, prepared_path: str, tokens: list[str], model_root: str,
-                     version: int, params: dict | None = None, threads: int = 16) -> DataFrame:
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_token_models(spark: SparkSession, prepared_path: str, tokens: dict[str, tuple[int, int]],
+                     model_root: str, version: int, params: dict | None = None, threads: int = 8) -> DataFrame:
     """Fit, save and evaluate one model per token from a written, split and weighted table.
 
     ``prepared_path`` is Parquet partitioned by token with columns of ``FEATURES``,
-    ``label``, ``weight`` and ``split``.  Returns (token, n_train, n_test, test_auc).
+    ``label``, ``weight`` and ``split``; ``tokens`` maps each token to its (train, test)
+    row counts, which size the partitions of its fit.  Returns (token, n_train, n_test,
+    test_auc).
     """
 
     def one(token: str):
+        n_train, n_test = tokens[token]
+        parts = max(1, -(-n_train // ROWS_PER_FIT_PARTITION))
         rows = spark.read.parquet(prepared_path).filter(F.col("token") == F.lit(token)) \
             .withColumn("label_d", F.col("label").cast("double"))
-        train = rows.filter(F.col("split") == "train")
-        test = rows.filter(F.col("split") == "test")
+        train = rows.filter(F.col("split") == "train").coalesce(parts)
+        test = rows.filter(F.col("split") == "test").coalesce(parts)
         model = _pipeline(params).fit(train)
         model.write().overwrite().save(model_path(model_root, version, token))
-        n_train, n_test = train.count(), test.count()
         auc = _auc(model.transform(test)) if n_test else None
         return token, n_train, n_test, auc
 
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tokens) or 1))) as pool:
-        results = list(pool.map(one, tokens))
+    names = sorted(tokens, key=lambda t: -tokens[t][0])
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names) or 1))) as pool:
+        results = list(pool.map(one, names))
     return spark.createDataFrame(results, "token string, n_train bigint, n_test bigint, test_auc double")
 
 
@@ -174,7 +181,9 @@ def score(features: DataFrame, models: dict) -> DataFrame:
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
-    base = features.withColumn("_complete", complete)
+    # One row per token: materialise it once (reliably) instead of recomputing the
+    # feature plan in every model's branch.
+    base = features.withColumn("_complete", complete).checkpoint(eager=True)
     parts = []
     for token, model in sorted(models.items()):
         rows = base.filter((F.col("token") == F.lit(token)) & F.col("_complete"))

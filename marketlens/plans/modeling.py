@@ -40,9 +40,11 @@ def train_models(spark: SparkSession, training: DataFrame, model_root: str, work
         .repartitionByRange("token", "ts").write.partitionBy("token").parquet(prepared_path)
     stored = spark.read.parquet(prepared_path)
     M.class_balance(stored).write.parquet(os.path.join(work_dir, "class_balance"))
-    tokens = [r["token"] for r in stored.select("token").distinct().collect()]
+    counts = stored.groupBy("token").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                         F.count_if(F.col("split") == "test").alias("n_test")).collect()
+    tokens = {r["token"]: (int(r["n_train"]), int(r["n_test"])) for r in counts}
     version = sinks.next_version(spark, model_root)
-    report = M.fit_token_models(spark, prepared_path, sorted(tokens), model_root, version, params)
+    report = M.fit_token_models(spark, prepared_path, tokens, model_root, version, params)
     report_path = os.path.join(work_dir, "training_report")
     report.write.parquet(report_path)
     return spark.read.parquet(report_path), version
