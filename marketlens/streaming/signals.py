@@ -57,10 +57,16 @@ def latest_board(spark: SparkSession, board_path: str) -> DataFrame:
 
 
 def tail_state(bars: DataFrame, rows: int = STATE_ROWS) -> DataFrame:
-    """The last ``rows`` clean bars of each token: the carried feature state."""
+    """The last ``rows`` clean bars of each token: the carried feature state.
+
+    Carried rows get ``load_id`` 0, so bars of a later batch (loaded with a larger id)
+    replace them at a repeated timestamp.  ``row_number`` filtered to ``rows`` plans as a
+    per-partition top-k before the shuffle, so a long series ships only its tail.
+    """
     clean = clean_bars(bars.withColumn("load_id", F.coalesce(F.col("load_id"), F.lit(0).cast("long"))))
     w = Window.partitionBy("token").orderBy(F.desc("ts"))
-    return clean.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= rows).drop("_r")
+    return clean.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= rows) \
+        .drop("_r").withColumn("load_id", F.lit(0).cast("long"))
 
 
 STATE_DDL = ("token string, ts timestamp_ntz, open double, high double, low double, close double, "
@@ -94,7 +100,7 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
             state = tail_state(history)
         new_bars = batch.select(token_of("ticker").alias("token"), "ts",
                                 *[F.col("price").alias(c) for c in ("open", "high", "low", "close")],
-                                F.lit(0.0).alias("volume"), F.lit(None).cast("long").alias("load_id"))
+                                F.lit(0.0).alias("volume"), F.lit(batch_id + 1).cast("long").alias("load_id"))
         bars = state.select(*BAR_COLUMNS, "load_id").unionByName(new_bars)
         write_batch(tail_state(bars), state_path, batch_id)
         bars = read_batches(spark, state_path, STATE_DDL).filter(F.col(BATCH) == batch_id).drop(BATCH)
