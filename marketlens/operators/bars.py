@@ -173,6 +173,6 @@ def resolve_tickers(ticks: DataFrame, params: DataFrame) -> DataFrame:
     """Each ticker seen in the ticks with its token and whether the parameters list it."""
     seen = ticks.groupBy("ticker").agg(F.count_distinct("tick_id").alias("n_ticks"))
     listed = params.select("ticker").distinct().withColumn("listed", F.lit(True))
-    return seen.join(F.broadcast(listed), "ticker", "left").select(
+    return seen.join(listed, "ticker", "left").select(
         "ticker", token_of("ticker").alias("token"),
         F.coalesce("listed", F.lit(False)).alias("listed"), "n_ticks")

@@ -1,7 +1,9 @@
 """Per-token settings: label move, probability threshold and risk fractions.
 
-``token_params`` is a fixed, tiny dimension table, so it is broadcast to every join.
-Tokens without a row take the defaults and have no risk fractions.
+``token_params`` is a dimension table with one row per listed token.  Its joins carry no
+broadcast hint: Spark broadcasts it when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at run time) and shuffles
+otherwise.  Tokens without a row take the defaults and have no risk fractions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ def with_settings(df: DataFrame, params: DataFrame, token: str = "token") -> Dat
     """Attach ``listed`` and the four settings, with defaults for unlisted tokens."""
     p = params.select(F.col("token").alias(token), F.lit(True).alias("listed"),
                       *[F.col(c).alias(f"_p_{c}") for c in SETTING_COLUMNS])
-    j = df.join(F.broadcast(p), token, "left")
+    j = df.join(p, token, "left")
     return j.select(
         *[F.col(c) for c in df.columns],
         F.coalesce("listed", F.lit(False)).alias("listed"),

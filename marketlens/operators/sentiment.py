@@ -5,7 +5,8 @@ valences from a lexicon, adjusted by boosters and dampeners, capitals, negators
 ``but``; summed, emphasised by exclamation marks, then normalised to [-1, 1].
 
 Plan: tokenise each text with array functions, pair every token with its three
-predecessors in the same row, explode, broadcast-join the fixed lexicon, and sum the
+predecessors in the same row, explode, join the lexicon (broadcast by Spark when its
+measured size is under the broadcast threshold), and sum the
 token scores back per article (a partial aggregation: all tokens of an article sit in
 one partition before the shuffle).
 """
@@ -108,7 +109,7 @@ def sentiment_label(compound: Column | str) -> Column:
 def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """``keys`` with ``compound`` (rounded to 4 places) and ``sentiment`` for each text.
 
-    ``lexicon`` is a small fixed table ``(word, valence)`` and is broadcast.
+    ``lexicon`` is a table ``(word, valence)``; Spark picks the join by its measured size.
     """
     boosters = F.array(*[F.lit(w) for w in BOOSTERS])
     dampeners = F.array(*[F.lit(w) for w in DAMPENERS])
@@ -139,7 +140,7 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
     tok = tok.select(*keys, "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
                      *[_strip(F.col(f"it.{k}")).alias(f"_{k}") for k in ("p1", "p2", "p3")])
     lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").alias("_v"))
-    tok = tok.join(F.broadcast(lex), F.lower(F.col("_w")) == F.col("_lw"), "inner")
+    tok = tok.join(lex, F.lower(F.col("_w")) == F.col("_lw"), "inner")
 
     v = F.col("_v")
     v = v + F.when(_is_caps(F.col("_w")) & F.col("_cap_diff"),
