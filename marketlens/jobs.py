@@ -31,7 +31,7 @@ from marketlens.plans import modeling as MD
 from marketlens.plans import news_ingest as NI
 from marketlens.plans import scan as SC
 from marketlens.plans import sync as SY
-from marketlens.session import ensure_checkpoint_dir, new_workspace
+from marketlens.session import ensure_checkpoint_dir, materialize, new_workspace
 from marketlens.sources import sinks
 from marketlens.sources.articles import article_parse_rejects as _article_parse_rejects
 from marketlens.sources.articles import parse_article_responses as _parse_articles
@@ -247,20 +247,24 @@ def class_balance(spark, tables_dir):
     return M.class_balance(training_set(spark, tables_dir))
 
 
+def _written_training_set(spark, tables_dir):
+    """Training rows written once, for jobs that read them from several branches."""
+    return materialize(training_set(spark, tables_dir))
+
+
 def force_positive_label(spark, tables_dir):
     """Training labels with a forced positive for tokens that have none."""
-    return M.force_positive_label(training_set(spark, tables_dir)).select("token", "ts", "label", "forced")
+    return M.weighted_labels(_written_training_set(spark, tables_dir)).select("token", "ts", "label", "forced")
 
 
 def class_weights(spark, tables_dir):
     """Class-balancing row weights per token."""
-    labelled = M.force_positive_label(training_set(spark, tables_dir))
-    return M.class_weights(labelled).select("token", "ts", "label", "weight")
+    return M.weighted_labels(_written_training_set(spark, tables_dir)).select("token", "ts", "label", "weight")
 
 
 def stratified_split(spark, tables_dir):
     """Seeded 75/25 split within each token and label."""
-    labelled = M.force_positive_label(training_set(spark, tables_dir))
+    labelled = M.weighted_labels(_written_training_set(spark, tables_dir))
     return M.stratified_split(labelled).select("token", "ts", "label", "split")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators.blocks import ROW, number_rows
+from marketlens.session import materialize
 
 FEATURES = list(config.FEATURES)
 
@@ -54,6 +55,33 @@ def class_weights(labelled: DataFrame) -> DataFrame:
     return j.withColumn("weight", w).drop("negatives", "positives")
 
 
+def weighted_labels(training: DataFrame, min_rows: int | None = None) -> DataFrame:
+    """Forced positives and class weights from one per-token aggregate and one join.
+
+    Equal to ``class_weights(force_positive_label(training))``, with ``forced`` kept.
+    The counts after forcing follow from the counts before it: a token without
+    positives gains one positive (its newest row) and loses one negative.  With
+    ``min_rows``, tokens with fewer training rows are dropped by the same join.
+    """
+    stats = training.groupBy("token").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("label") == 0).alias("_neg"),
+        F.count_if(F.col("label") == 1).alias("_pos"),
+        F.max("ts").alias("_newest"))
+    if min_rows is not None:
+        stats = stats.filter(F.col("_n") >= F.lit(int(min_rows)))
+    j = training.join(stats, "token")
+    none = F.col("_pos") == 0
+    forced = none & (F.col("ts") == F.col("_newest"))
+    neg = F.when(none, F.col("_neg") - 1).otherwise(F.col("_neg")).cast("double")
+    pos = F.when(none, F.lit(1)).otherwise(F.col("_pos")).cast("double")
+    label = F.when(forced, F.lit(1)).otherwise(F.col("label")).cast("int")
+    return (j.withColumn("forced", forced).withColumn("label", label)
+            .withColumn("weight", F.when(F.col("label") == 1, F.coalesce(F.try_divide(neg, pos), F.lit(0.0)))
+                        .otherwise(F.lit(1.0)))
+            .drop("_n", "_neg", "_pos", "_newest"))
+
+
 def stratified_split(labelled: DataFrame, test_fraction: float = config.SPLIT_TEST_FRACTION,
                      seed: int = config.SPLIT_SEED) -> DataFrame:
     """Seeded split with exactly round(test_fraction * n) test rows per (token, label).
@@ -183,7 +211,7 @@ def score(features: DataFrame, models: dict) -> DataFrame:
         complete = complete & F.col(c).isNotNull()
     # One row per token: materialise it once (reliably) instead of recomputing the
     # feature plan in every model's branch.
-    base = features.withColumn("_complete", complete).checkpoint(eager=True)
+    base = materialize(features.withColumn("_complete", complete))
     parts = []
     for token, model in sorted(models.items()):
         rows = base.filter((F.col("token") == F.lit(token)) & F.col("_complete"))

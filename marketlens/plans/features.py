@@ -20,6 +20,7 @@ from marketlens.operators.bars import clean_bars
 from marketlens.operators.blocks import (BLOCK, DEFAULT_BLOCK_ROWS, DEFAULT_BUCKET_SECONDS, OWN, ROW,
                                          block_window, number_rows, owned, with_blocks)
 from marketlens.operators.params import with_settings
+from marketlens.session import materialize
 
 FEATURES = list(config.FEATURES)
 
@@ -41,9 +42,17 @@ def require_anchor(clean: DataFrame, anchor: str = config.ANCHOR_TOKEN) -> None:
 def anchor_volatility(clean: DataFrame, anchor: str = config.ANCHOR_TOKEN,
                       block_rows: int = DEFAULT_BLOCK_ROWS,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Absolute 1-row and 3-row returns of the anchor's clean series."""
-    a = anchor_series(clean, anchor).select("token", "ts", "close")
-    b = with_blocks(number_rows(a, bucket_seconds=bucket_seconds), block_rows, history=3)
+    """Absolute 1-row and 3-row returns of the anchor's clean series.
+
+    When ``clean`` already carries per-token row numbers they are reused: the anchor's
+    numbers within its own token are the numbers of its own series.
+    """
+    if ROW in clean.columns:
+        numbered = anchor_series(clean, anchor).select("token", "ts", "close", ROW)
+    else:
+        numbered = number_rows(anchor_series(clean, anchor).select("token", "ts", "close"),
+                               bucket_seconds=bucket_seconds)
+    b = with_blocks(numbered, block_rows, history=3)
     w = block_window()
     v = b.select("*", F.abs(ind.simple_return("close", w, 1)).alias("anchor_vol_1"),
                  F.abs(ind.simple_return("close", w, 3)).alias("anchor_vol_3"))
@@ -63,13 +72,14 @@ def indicator_frame(series: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                     extra_windows=None, ema: bool = True) -> DataFrame:
     """Returns, EMA, trend, bands, regime and volume ratio of an ordered bar series.
 
-    ``series`` has one row per (token, ts).  The result keeps the block columns, so
+    ``series`` has one row per (token, ts), and may already carry its row numbers
+    (column ``t``), which are then reused.  The result keeps the block columns, so
     callers can add more row windows before calling ``owned``.  Without ``ema`` the
     blocks need only the rolling windows' history.
     """
     history = max(config.FEATURE_HISTORY_ROWS, config.EMA_WARMUP_ROWS) if ema else config.FEATURE_HISTORY_ROWS
-    blocks = with_blocks(number_rows(series, bucket_seconds=bucket_seconds), block_rows,
-                         history=history, future=future)
+    numbered = series if ROW in series.columns else number_rows(series, bucket_seconds=bucket_seconds)
+    blocks = with_blocks(numbered, block_rows, history=history, future=future)
     w = block_window()
     f = blocks
     if ema:
@@ -88,9 +98,13 @@ def feature_frame(history: DataFrame, params: DataFrame | None = None, label: bo
                   check_anchor: bool = True) -> DataFrame:
     """Every clean bar of every token with all indicators, anchor values and (optionally) label.
 
-    Keeps the block columns; use ``owned`` to get one row per bar.
+    Keeps the block columns; use ``owned`` to get one row per bar.  The numbered clean
+    bars are written once to the checkpoint folder: the anchor series, both sides of the
+    as-of join and the row blocks all read them, so the deduplicating shuffle of the
+    history runs once instead of once per branch.
     """
-    clean = clean_bars(history)
+    clean = materialize(number_rows(clean_bars(history).select("token", "ts", "close", "volume"),
+                                    bucket_seconds=bucket_seconds))
     if check_anchor:
         require_anchor(clean)
     av = anchor_volatility(clean, block_rows=block_rows, bucket_seconds=bucket_seconds)

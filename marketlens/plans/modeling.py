@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators import models as M
+from marketlens.session import materialize
 from marketlens.sources import sinks
 
 FEATURES = list(config.FEATURES)
 
 
 def prepare_training(training: DataFrame, min_rows: int = config.MIN_TRAIN_ROWS) -> DataFrame:
-    """Trainable tokens' rows with forced positives, class weights and the split."""
-    counts = M.trainable_tokens(training, min_rows).filter("trainable").select("token")
-    t = training.join(counts, "token", "left_semi")
-    labelled = M.force_positive_label(t)
-    weighted = M.class_weights(labelled)
-    return M.stratified_split(weighted)
+    """Trainable tokens' rows with forced positives, class weights and the split.
+
+    The training rows are written once first: the per-token aggregate, the split's
+    counts and the rows themselves all read them.
+    """
+    return M.stratified_split(M.weighted_labels(materialize(training), min_rows))
 
 
 def train_models(spark: SparkSession, training: DataFrame, model_root: str, work_dir: str,

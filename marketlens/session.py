@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +45,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back (lineage cut).
+
+    Used where a plan reads the same expensive intermediate from several branches, and
+    where a lost executor should recompute from the written copy, not from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     base = ensure_checkpoint_dir(spark)

@@ -225,6 +225,17 @@ def test_force_positive_and_weights(spark):
     assert w[("A", 1)] == 2.0 and w[("B", 1)] == 1.0 and w[("A", 0)] == 1.0
 
 
+def test_weighted_labels_equal_two_steps(spark):
+    # A: no positives (forced); B: mixed; C: only positives (weight 0.0); D: one row.
+    rows = ([("A", hours(i), 0) for i in range(3)] + [("B", hours(i), i % 3 == 0) for i in range(7)]
+            + [("C", hours(i), 1) for i in range(2)] + [("D", hours(0), 0)])
+    t = spark.createDataFrame([(k, ts, int(v)) for k, ts, v in rows], "token string, ts timestamp_ntz, label int")
+    two = M.class_weights(M.force_positive_label(t)).select("token", "ts", "label", "forced", "weight")
+    one = M.weighted_labels(t).select("token", "ts", "label", "forced", "weight")
+    assert sorted(one.collect()) == sorted(two.collect())
+    assert {r.token for r in M.weighted_labels(t, min_rows=3).collect()} == {"A", "B"}
+
+
 def test_split_counts(spark):
     rows = [("A", T0 + dt.timedelta(minutes=i), i % 2) for i in range(401)] + [("B", T0, 1)]
     t = spark.createDataFrame(rows, "token string, ts timestamp_ntz, label int")
