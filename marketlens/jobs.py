@@ -410,9 +410,8 @@ def article_sentiment(spark, tables_dir):
     """Compound sentiment and label of each article's text."""
     texts = article_texts(spark, tables_dir)
     lex = NI.scoring_lexicon(_t(spark, tables_dir).lexicon)
-    scored = SE.score_sentiment(texts, ["response_id", "position"], "text", lex)
-    return texts.join(scored, ["response_id", "position"]).select(
-        "response_id", "position", "text", "compound", "sentiment")
+    scored = SE.score_sentiment(texts, ["response_id", "position"], "text", lex, carry=["text"])
+    return scored.select("response_id", "position", "text", "compound", "sentiment")
 
 
 def _run_ingest(spark, tables_dir):

@@ -106,18 +106,24 @@ def sentiment_label(compound: Column | str) -> Column:
             .otherwise(F.lit("NEUTRAL")))
 
 
-def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
+def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame,
+                    carry: list[str] | None = None) -> DataFrame:
     """``keys`` with ``compound`` (rounded to 4 places) and ``sentiment`` for each text.
 
-    ``lexicon`` is a table ``(word, valence)``; Spark picks the join by its measured size.
+    ``keys`` must identify the rows of ``df``; ``carry`` names further columns of ``df``
+    to return alongside.  ``lexicon`` is a table ``(word, valence)``; Spark picks the join
+    by its measured size.  The input is read once: every text explodes to its tokens (one
+    empty row for a text without tokens), tokens left-join the lexicon, and one grouped
+    sum per text, partial before the shuffle, gives the score.
     """
+    carry = [c for c in (carry or []) if c not in keys]
     boosters = F.array(*[F.lit(w) for w in BOOSTERS])
     dampeners = F.array(*[F.lit(w) for w in DAMPENERS])
     negators = F.array(*[F.lit(w) for w in NEGATORS])
 
     txt = F.coalesce(F.col(text), F.lit(""))
     toks = F.regexp_extract_all(txt, F.lit(_TOKEN), 0)
-    base = df.select(*keys, txt.alias("_text"), toks.alias("toks"))
+    base = df.select(*keys, *carry, txt.alias("_text"), toks.alias("toks"))
     n = F.size("toks")
     none = F.array(F.lit(None).cast("string"))
 
@@ -129,18 +135,18 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
                     F.size(F.regexp_extract_all(F.regexp_extract("_text", _BEFORE_BUT, 1), F.lit(_TOKEN), 0)) + 1) \
         .otherwise(F.lit(0))
     base = base.select(
-        *keys,
+        *keys, *carry,
         (F.col("_text").rlike(_CAPS_TOKEN) & F.col("_text").rlike(_NON_CAPS_TOKEN)).alias("_cap_diff"),
         but_at.alias("_but"),
         F.least(F.size(F.split("_text", "!", -1)) - 1, F.lit(MAX_EXCLAMATIONS)).alias("_bangs"),
         "toks", shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3"),
     )
-    tok = base.select(*keys, "_but", "_cap_diff",
-                      F.posexplode(F.arrays_zip("toks", "p1", "p2", "p3")).alias("_i", "it"))
-    tok = tok.select(*keys, "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
+    tok = base.select(*keys, *carry, "_bangs", "_but", "_cap_diff",
+                      F.posexplode_outer(F.arrays_zip("toks", "p1", "p2", "p3")).alias("_i", "it"))
+    tok = tok.select(*keys, *carry, "_bangs", "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
                      *[_strip(F.col(f"it.{k}")).alias(f"_{k}") for k in ("p1", "p2", "p3")])
     lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").alias("_v"))
-    tok = tok.join(lex, F.lower(F.col("_w")) == F.col("_lw"), "inner")
+    tok = tok.join(lex, F.lower(F.col("_w")) == F.col("_lw"), "left")
 
     v = F.col("_v")
     v = v + F.when(_is_caps(F.col("_w")) & F.col("_cap_diff"),
@@ -167,10 +173,10 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
              .when(pos < F.col("_but"), F.lit(BUT_BEFORE))
              .when(pos > F.col("_but"), F.lit(BUT_AFTER))
              .otherwise(F.lit(1.0)))
-    sums = tok.groupBy(*keys).agg(F.sum(v).alias("_s"))
-    j = base.select(*keys, "_bangs").join(sums, keys, "left")
+    j = tok.groupBy(*keys).agg(F.sum(v).alias("_s"), F.first("_bangs").alias("_bangs"),
+                               *[F.first(c).alias(c) for c in carry])
     s = F.coalesce(F.col("_s"), F.lit(0.0))
     emph = F.col("_bangs").cast("double") * F.lit(EXCLAMATION)
     s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
     compound = F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALISE_ALPHA)))), 4)
-    return j.select(*keys, compound.alias("compound")).withColumn("sentiment", sentiment_label("compound"))
+    return j.select(*keys, *carry, compound.alias("compound")).withColumn("sentiment", sentiment_label("compound"))

@@ -41,8 +41,8 @@ def ingest_news(responses: DataFrame, news_log: DataFrame, lexicon: DataFrame) -
     new = new.withColumn("published_at", parse_published("published_raw", "fetched_at")) \
         .withColumn("created_at", F.col("fetched_at")) \
         .withColumn("_text", article_text("title", "description"))
-    scored = score_sentiment(new, ["title"], "_text", lexicon)
-    return new.join(scored.select("title", "sentiment"), "title", "left").select(*STORED_COLUMNS)
+    keep = [c for c in STORED_COLUMNS if c not in ("title", "sentiment")]
+    return score_sentiment(new, ["title"], "_text", lexicon, carry=keep).select(*STORED_COLUMNS)
 
 
 def with_log_ids(stored: DataFrame, news_log: DataFrame) -> DataFrame:
