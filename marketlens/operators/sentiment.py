@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.sizing import broadcast_if_small
+
 # Domain valences that replace or extend the base lexicon.
 OVERRIDES = (
     ("bullish", 2.0), ("pump", 1.5), ("surge", 1.5), ("etf", 1.5),
@@ -24,6 +26,9 @@ OVERRIDES = (
     ("scam", -2.5), ("collapse", -2.5),
 )
 
+# Lexicons up to this many rows are broadcast to the token rows.
+LEXICON_BROADCAST_ROWS = 1_000_000
+
 # VADER constants.
 BOOST = 0.293          # booster / dampener step
 CAPS_BOOST = 0.733     # all-capitals emphasis
@@ -143,9 +148,14 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
     )
     tok = base.select(*keys, *carry, "_bangs", "_but", "_cap_diff",
                       F.posexplode_outer(F.arrays_zip("toks", "p1", "p2", "p3")).alias("_i", "it"))
-    tok = tok.select(*keys, *carry, "_bangs", "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
+    # Carried columns ride on each text's first token row only, so a long text is not
+    # copied once per token.
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    tok = tok.select(*keys, *[F.when(first, F.col(c)).alias(c) for c in carry],
+                     "_bangs", "_but", "_cap_diff", "_i", _strip(F.col("it.toks")).alias("_w"),
                      *[_strip(F.col(f"it.{k}")).alias(f"_{k}") for k in ("p1", "p2", "p3")])
-    lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").alias("_v"))
+    lex = broadcast_if_small(lexicon.select(F.col("word").alias("_lw"), F.col("valence").alias("_v")),
+                             LEXICON_BROADCAST_ROWS)
     tok = tok.join(lex, F.lower(F.col("_w")) == F.col("_lw"), "left")
 
     v = F.col("_v")
@@ -173,8 +183,8 @@ def score_sentiment(df: DataFrame, keys: list[str], text: str, lexicon: DataFram
              .when(pos < F.col("_but"), F.lit(BUT_BEFORE))
              .when(pos > F.col("_but"), F.lit(BUT_AFTER))
              .otherwise(F.lit(1.0)))
-    j = tok.groupBy(*keys).agg(F.sum(v).alias("_s"), F.first("_bangs").alias("_bangs"),
-                               *[F.first(c).alias(c) for c in carry])
+    j = tok.groupBy(*keys).agg(F.sum(v).alias("_s"), F.max("_bangs").alias("_bangs"),
+                               *[F.first(c, ignorenulls=True).alias(c) for c in carry])
     s = F.coalesce(F.col("_s"), F.lit(0.0))
     emph = F.col("_bangs").cast("double") * F.lit(EXCLAMATION)
     s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)

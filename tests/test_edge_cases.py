@@ -245,3 +245,19 @@ def test_split_counts(spark):
     assert s.count() == 402
     again = {(r.token, r.ts): r.split for r in M.stratified_split(t.repartition(5)).collect()}
     assert again == {(r.token, r.ts): r.split for r in s.collect()}
+
+
+def test_broadcast_only_under_bound(spark):
+    from marketlens.operators.sizing import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, 10), "k")
+        plain = big.join(broadcast_if_small(small, 9), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
