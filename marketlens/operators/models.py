@@ -131,10 +131,15 @@ def _auc(scored: DataFrame) -> float | None:
 
 
 ROWS_PER_FIT_PARTITION = 200_000
+# Concurrent per-token fits.  A boosted-tree fit is a long chain of small Spark jobs,
+# so its time goes to job scheduling more than to executor work; running many fits at
+# once keeps the executors busy.  Each fit's thread on the driver only waits on the JVM.
+FIT_THREADS = 32
 
 
 def fit_token_models(spark: SparkSession, prepared_path: str, tokens: dict[str, tuple[int, int]],
-                     model_root: str, version: int, params: dict | None = None, threads: int = 8) -> DataFrame:
+                     model_root: str, version: int, params: dict | None = None,
+                     threads: int = FIT_THREADS) -> DataFrame:
     """Fit, save and evaluate one model per token from a written, split and weighted table.
 
     ``prepared_path`` is Parquet partitioned by token with columns of ``FEATURES``,
