@@ -195,8 +195,11 @@ def load_models(spark: SparkSession, model_root: str, version: int | None = None
     version = latest_version(spark, model_root) if version is None else version
     if version is None:
         return {}
-    return {t: PipelineModel.load(model_path(model_root, version, t))
-            for t in saved_tokens(spark, model_root, version)}
+    tokens = saved_tokens(spark, model_root, version)
+    # Each load runs a few small Spark jobs (metadata and tree data), so load concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(tokens)))) as pool:
+        loaded = list(pool.map(lambda t: PipelineModel.load(model_path(model_root, version, t)), tokens))
+    return dict(zip(tokens, loaded))
 
 
 def model_feature_order(model) -> list[str]:
