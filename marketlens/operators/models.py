@@ -156,7 +156,7 @@ def fit_token_models(spark: SparkSession, prepared_path: str, tokens: dict[str,
         train = rows.filter(F.col("split") == "train").coalesce(parts)
         test = rows.filter(F.col("split") == "test").coalesce(parts)
         model = _pipeline(params).fit(train)
-        model.write().overwrite().save(model_path(model_root, version, token))
+        model.write().save(model_path(model_root, version, token))
         auc = _auc(model.transform(test)) if n_test else None
         return token, n_train, n_test, auc
 

@@ -5,8 +5,8 @@
   the arrival time.
 - ``stream_ohlcv_bars``: OHLCV bars by event time.  Each micro-batch writes partial bars
   (first and last tick keys, high, low, volume, count) under its batch id; the bar
-  store combines partials on read, so an hour may be updated by late ticks up to the
-  watermark delay and a replayed batch replaces its own partials.
+  store combines partials into a new version after each run, so an hour may be updated
+  by late ticks up to the watermark delay, and a replayed batch keeps its partials.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.parsing import as_event_time, token_of, truncate_ntz
+from marketlens.sources import sinks
 from marketlens.streaming.common import BATCH, dropped_by_watermark, file_stream, run_available, write_batch
 
 FLAT_COLUMNS = ("token", "ts", "open", "high", "low", "close", "volume", "tick_id")
@@ -85,7 +86,6 @@ def stream_ohlcv_bars(spark: SparkSession, source: str, out_dir: str, checkpoint
     late = dropped_by_watermark(q)
     spark.createDataFrame([(int(late),)], "dropped_late bigint").write.mode("append") \
         .parquet(os.path.join(out_dir, "late_ticks"))
-    store = os.path.join(out_dir, "bars")
     partials = spark.read.schema(PARTIAL_DDL + f", {BATCH} int").parquet(partials_path)
-    combine_partials(partials).write.mode("overwrite").parquet(store)
+    store = sinks.write_version(combine_partials(partials), os.path.join(out_dir, "bars"))
     return {"bars": store, "partials": partials_path, "dropped_late": late}

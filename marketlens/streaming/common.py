@@ -22,9 +22,18 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id=N``, replacing that batch on replay."""
+    """Write one micro-batch's rows under ``batch_id=N``, once.
+
+    A replayed batch sees the same input and the same earlier batches, so its output is
+    the same: when the batch's folder already holds a committed write (its ``_SUCCESS``
+    marker), the replay keeps it and writes nothing.  Nothing is ever deleted.
+    """
+    from marketlens.sources.sinks import exists
+
     target = os.path.join(path, f"{BATCH}={int(batch_id)}")
-    w = df.write.mode("overwrite")
+    if exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+        return
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)

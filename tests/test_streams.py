@@ -100,3 +100,15 @@ def test_signal_board_stream_matches_batch(spark, tmp_path):
                   .select(*[F.col(c) for c in latest_board(spark, board_path).columns]).collect())
     assert got == want
     assert {r.token: r.id for r in got} == {"BTC": 3, "SOL": 2, "XRP": 5}
+
+
+def test_replayed_batch_keeps_its_output(spark, tmp_path):
+    from marketlens.streaming.common import read_batches, write_batch
+
+    path = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    write_batch(rows, path, 0)
+    write_batch(rows, path, 0)  # the same batch replayed after a failure
+    write_batch(rows.limit(1), path, 1)
+    got = read_batches(spark, path, "k bigint, v string")
+    assert sorted((r.k, r.batch_id) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
