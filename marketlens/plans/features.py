@@ -169,8 +169,13 @@ def inference_set(history: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
 
 def minute_bar_features(minute_bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Returns, bands, regime and EMA over one-minute bars (windows count bars)."""
-    series = minute_bars.select("token", "ts", "close", "volume")
+    """Returns, bands, regime and EMA over one-minute bars (windows count bars).
+
+    The numbered bars are written once, so the resample behind them (a shuffle of every
+    tick) runs once rather than again for the row-number counts.
+    """
+    series = materialize(number_rows(minute_bars.select("token", "ts", "close", "volume"),
+                                     bucket_seconds=bucket_seconds))
     f = owned(indicator_frame(series, block_rows=block_rows, bucket_seconds=bucket_seconds))
     return f.select("token", "ts", "close", "return_1", "return_12", "bb_position", "bb_bandwidth",
                     "volatility_regime", "ema")
