@@ -188,6 +188,11 @@ def saved_tokens(spark: SparkSession, model_root: str, version: int) -> list[str
                   if st.getPath().getName().startswith("token="))
 
 
+# Loaded models by saved path.  A saved version is never rewritten, so a model loaded
+# once in this process stays valid for every later job of the same session.
+_LOADED: dict = {}
+
+
 def load_models(spark: SparkSession, model_root: str, version: int | None = None) -> dict:
     """token -> PipelineModel for the given (default: newest) version."""
     from pyspark.ml import PipelineModel
@@ -196,10 +201,13 @@ def load_models(spark: SparkSession, model_root: str, version: int | None = None
     if version is None:
         return {}
     tokens = saved_tokens(spark, model_root, version)
+    paths = {t: model_path(model_root, version, t) for t in tokens}
+    missing = [p for p in paths.values() if p not in _LOADED]
     # Each load runs a few small Spark jobs (metadata and tree data), so load concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(tokens)))) as pool:
-        loaded = list(pool.map(lambda t: PipelineModel.load(model_path(model_root, version, t)), tokens))
-    return dict(zip(tokens, loaded))
+    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(missing) or 1))) as pool:
+        for p, m in zip(missing, pool.map(PipelineModel.load, missing)):
+            _LOADED[p] = m
+    return {t: _LOADED[p] for t, p in paths.items()}
 
 
 def model_feature_order(model) -> list[str]:
