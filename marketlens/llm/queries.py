@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontaminate, host_quality, language_id, mixing, personal_data, secret_scan, sharding,
-    token_counts,
+    decontaminate, host_quality, language_id, mixing, near_duplicates, personal_data,
+    secret_scan, sharding, token_counts,
 )
 from marketlens.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(_count_kind("base", k) for k in personal_data.KINDS),
         _digest(_span_texts(F.col("base"))).alias("base_sha256"),
         F.array_join(_span_texts(F.col("spans")), ",").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents nearly repeat each other, and the one of each group that stays."""
+    groups = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
