@@ -10,6 +10,8 @@ from marketlens.session import new_workspace
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Rows that one window partition of ``with_preceding_total`` holds on average.
 ROWS_PER_CELL = 2_000
 
@@ -18,10 +20,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Plans that use ``df`` several times then read the copy, also after executors are lost.
+    Nothing reads the shuffle files of the write again, so Spark may remove them at its end.
     """
-    path = f"{new_workspace(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_workspace(spark, name)}/rows"
+    earlier = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, earlier)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontaminate, host_quality, language_id, mixing, near_duplicates, personal_data,
-    secret_scan, sharding, token_counts,
+    repeated_passages, secret_scan, sharding, token_counts,
 )
 from marketlens.sources.tables import read_table
 
@@ -103,3 +103,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents nearly repeat each other, and the one of each group that stays."""
     groups = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages of 100 bytes that occur earlier."""
+    return repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents"), length=100)
