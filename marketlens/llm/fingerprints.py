@@ -38,5 +38,10 @@ class Fingerprints:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUES[data] * powers[0, :len(data)], out=self._sums[1:])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """A 32-bit value for every run of ``size`` bytes, cheaper than its fingerprint."""
+        n = max(0, len(self._sums) - size)
+        return (((self._sums[size:] - self._sums[:n]) * self._inverse[:n]) >> np.uint64(32)).astype(np.uint32)
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])

@@ -43,13 +43,16 @@ class _Piece:
 
     def rows(self, bucket: np.ndarray, at: np.ndarray, keys: np.ndarray | None):
         """A row per bucket with the documents, places and keys of the positions ``at``."""
+        if len(bucket) and bucket.max() < 1 << 16:
+            bucket = bucket.astype(np.uint16)  # sorts in linear time
         order = np.argsort(bucket, kind="stable")
-        bucket, at = bucket[order], at[order]
+        bucket, at = bucket[order].astype(np.int32), at[order]
         text = np.searchsorted(self.offsets, at, side="right") - 1
         places = (at - self.offsets[text]).astype(np.uint32)
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            own, counts = np.unique(text[a:b], return_counts=True)
+            turns = np.concatenate([[0], np.flatnonzero(text[a + 1:b] != text[a:b - 1]) + 1])
+            own, counts = text[a:b][turns], np.diff(turns, append=b - a)
             yield (int(bucket[a]), self.ids[own].tobytes(), self.contents[own].tobytes(),
                    counts.astype(np.int64).tobytes(), _packed(places[a:b]),
                    b"" if keys is None else keys[order[a:b]].tobytes())
@@ -180,14 +183,13 @@ def _suffixes(length: int, buckets: int, turn: int):
                     marks = _marked(n, np.maximum(p - CYCLE + 1, 0), p + 1)
                     near.append(np.flatnonzero(marks[:max(0, n - length + 1)]) + offsets[k])
                 at = np.concatenate([np.zeros(0, np.int64), *near])
-                every = np.arange(max(0, len(data) - size + 1))
-                least = piece.prints.of(every, every + size)
+                least = piece.prints.rolling(size)
                 width = 1
                 while width < CYCLE:
                     step = min(width, CYCLE - width)
                     least = np.minimum(least[:len(least) - step], least[step:])
                     width += step
-                bucket = (mixed(least[at]) % np.uint64(buckets)).astype(np.int32)
+                bucket = (mixed(least[at].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
                 own = bucket % PASSES == turn
                 at, bucket = at[own], bucket[own]
                 keys = piece.prints.of(at, at + length)
