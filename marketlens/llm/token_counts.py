@@ -1,8 +1,8 @@
 """Count tokens without keeping them.
 
-Arrow batches of texts are encoded in groups of about equal bytes. Long texts are first cut
-where the tokenizer's own word split always falls, so that the pieces' counts add up to the
-count of the whole text.
+Texts are cut wherever the tokenizer's own word split always falls, so that the parts' counts
+add up to the count of the whole text. Most parts recur all the time: a task encodes each
+distinct one once, in batches of about equal bytes, and keeps only its length.
 """
 
 from __future__ import annotations
@@ -11,61 +11,59 @@ import os
 import re
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Characters after which a text is cut at the next safe boundary.
-PIECE_CHARS = 8_192
-#: Characters that are encoded in one call.
-BATCH_CHARS = 1 << 18
-
-#: A single blank between two visible characters. Byte-level encodings begin a new word
-#: there, whatever precedes it.
-_SAFE = re.compile(r"(?<=\S) (?=\S)")
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def cut(text: str, size: int = PIECE_CHARS) -> list[str]:
-    """``text`` in pieces that encode on their own as they do together."""
-    parts, start = [], 0
-    while len(text) - start > size:
-        edge = _SAFE.search(text, start + size)
-        if edge is None:
-            break
-        parts.append(text[start:edge.start()])
-        start = edge.start()
-    parts.append(text[start:])
-    return parts
-
-
-def count_tokens(texts: list[str], path: str) -> np.ndarray:
-    """The number of tokens of each text, without special tokens added around it."""
-    parts, owners = [], []
-    for i, text in enumerate(texts):
-        own = cut(text) if text else []
-        parts += own
-        owners += [i] * len(own)
-    counts = np.zeros(len(texts), np.int64)
-    tokenizer = _tokenizer(path)
-    first = 0
-    ends = np.cumsum([len(p) for p in parts])
-    while first < len(parts):
-        done = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + BATCH_CHARS, side="right")))
-        encoded = tokenizer.encode_batch_fast(parts[first:last], add_special_tokens=False)
-        np.add.at(counts, owners[first:last], [len(e) for e in encoded])
-        first = last
-    return counts
+from marketlens.llm.arrow_text import pieces
+
+#: Bytes of parts that one call encodes.
+BATCH_BYTES = 1 << 18
+#: Known lengths that a worker keeps; beyond them it starts afresh.
+KNOWN_PARTS = 1 << 20
+
+#: Before a single blank between two visible characters. Byte-level encodings begin a new
+#: word there, whatever surrounds it.
+_SAFE = re.compile(r"(?<=\S)(?= \S)")
+
+
+class TokenLengths:
+    """Token counts of texts, by the tokenizer in a JSON file."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, int] = {"": 0}
+
+    def _encode(self, parts: list[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.known.update(zip(parts, map(len, encoded)))
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode the parts whose lengths aren't known yet."""
+        if len(self.known) > KNOWN_PARTS:
+            self.known = {"": 0}
+        batch, size = [], 0
+        for part in sorted(parts - self.known.keys(), key=len):
+            batch.append(part)
+            size += len(part)
+            if size >= BATCH_BYTES:
+                self._encode(batch)
+                batch, size = [], 0
+        if batch:
+            self._encode(batch)
+
+    def of(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text, without special tokens added around it."""
+        cut = [_SAFE.split(text) for text in texts]
+        self.learn(set().union(*cut))
+        return [sum(map(self.known.__getitem__, parts)) for parts in cut]
+
+
+_lengths = lru_cache(maxsize=1)(TokenLengths)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -78,14 +76,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def count(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        lengths = _lengths(tokenizer_file)
         for batch in batches:
-            texts = batch.column("text").fill_null("")
-            n_bytes = texts.cast(pa.binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(b) for b in n_bytes], pa.int64()),
-                 pa.array(count_tokens(texts.to_pylist(), tokenizer_file), pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
+            for first, data, offsets in pieces(batch.column("text")):
+                texts = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(texts)),
+                     pa.array(offsets[1:] - offsets[:-1], pa.int64()), pa.array(lengths.of(texts), pa.int64())],
+                    ["doc_id", "n_bytes", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
