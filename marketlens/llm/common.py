@@ -55,6 +55,8 @@ def with_preceding_total(rows: DataFrame, group: str, order: list[str], value: C
         dealt.groupBy(group, "_cell").agg(F.sum("_value").alias("_cell_total"))
         .select(group, "_cell",
                 F.coalesce(F.sum("_cell_total").over(earlier_cells), F.lit(0)).alias("_offset"))
+        # Otherwise the join would deal all rows by the group alone, as this window did.
+        .repartition(group, "_cell")
     )
     earlier_rows = Window.partitionBy(group, "_cell").orderBy(
         F.xxhash64(F.lit("row"), *order), *order).rowsBetween(Window.unboundedPreceding, -1)
