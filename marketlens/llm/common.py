@@ -48,7 +48,7 @@ def with_preceding_total(rows: DataFrame, group: str, order: list[str], value: C
     ``group`` must not be null.
     """
     dealt = rows.withColumn("_value", value).withColumn(
-        "_cell", F.pmod(F.xxhash64(F.lit("cell"), *order), F.greatest(cells, F.lit(1))))
+        "_cell", F.pmod(F.xxhash64(F.lit("cell"), *order), F.greatest(cells.cast("long"), F.lit(1))))
     earlier_cells = Window.partitionBy(group).orderBy("_cell").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (
