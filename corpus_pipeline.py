@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """
     _, draws = mix(docs)
     copies = draws.filter(2 * F.col("words") > F.col("size")).select("doc_id")
-    return docs.join(stored(copies, "mixed-copies"), "doc_id").select(docs.columns)
+    # The copies grow with the corpus, so they are never broadcast.
+    return docs.join(stored(copies, "mixed-copies").hint("merge"), "doc_id").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
