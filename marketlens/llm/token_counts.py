@@ -63,7 +63,10 @@ class TokenLengths:
         return [sum(map(self.known.__getitem__, parts)) for parts in cut]
 
 
-_lengths = lru_cache(maxsize=1)(TokenLengths)
+@lru_cache(maxsize=1)
+def _lengths(path: str) -> TokenLengths:
+    """One per worker, so that known lengths last from batch to batch."""
+    return TokenLengths(path)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
