@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss, optionally with T, optionally with a trailing Z or +hh:mm offset.
-WALL_CLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+WALL_CLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
 # A plain decimal number with optional sign, fraction and exponent; spaces around it.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # The provider's strict publish format, zero-padded, in UTC.
-STRICT_PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+STRICT_PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 # Lenient publish time: optional padding, optional fraction, optional Z or offset.
 LENIENT_PUBLISHED_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?\z"
 )
 
 
@@ -88,12 +88,6 @@ def as_event_time(c: Column | str) -> Column:
     return F.timestamp_micros(epoch_micros(c))
 
 
-def from_event_time(c: Column | str) -> Column:
-    """Back from a UTC ``TIMESTAMP`` to the zone-less wall clock."""
-    micros = F.unix_micros(_col(c))
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
-
-
 def truncate_ntz(c: Column | str, seconds: int) -> Column:
     """Floor a zone-less wall clock to a multiple of ``seconds`` (hour, minute, ...)."""
     step = int(seconds) * 1_000_000

@@ -148,19 +148,6 @@ def history_as_store(history: DataFrame) -> DataFrame:
     return history.select(*BAR_COLUMNS, "load_id").withColumn("tick_id", F.lit(None).cast("long"))
 
 
-def append_flat_bars(history: DataFrame, flat: DataFrame, appended_ids: DataFrame | None = None) -> DataFrame:
-    """Bag union of the stored history and the flat bars not appended before.
-
-    ``appended_ids`` holds tick_ids already in the store; they are skipped so that
-    appending the same ticks again adds nothing.
-    """
-    if appended_ids is not None:
-        flat = flat.join(appended_ids.select("tick_id").distinct(), "tick_id", "left_anti")
-    h = history.select(*BAR_COLUMNS, "load_id").withColumn("tick_id", F.lit(None).cast("long"))
-    f = flat.select(*BAR_COLUMNS, "tick_id").withColumn("load_id", F.lit(None).cast("long"))
-    return h.unionByName(f).select(*BAR_COLUMNS, "load_id", "tick_id")
-
-
 def latest_tick_per_token(ticks: DataFrame) -> DataFrame:
     """The newest tick of each token by (ts, tick_id); arrival time does not matter."""
     t = distinct_ticks(ticks)

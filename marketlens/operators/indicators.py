@@ -27,9 +27,13 @@ def rolling_mean(c: str, w: WindowSpec, n: int) -> Column:
 
 
 def rolling_std(c: str, w: WindowSpec, n: int) -> Column:
-    """Sample standard deviation of the last ``n`` rows, with the same guard."""
+    """Sample standard deviation of the last ``n`` rows, with the same guard.
+
+    Exactly 0 for equal values, which rounding in the mean would otherwise miss.
+    """
     f = _frame(w, n)
-    return F.when(F.count(c).over(f) == n, F.stddev_samp(c).over(f))
+    spread = F.when(F.min(c).over(f) == F.max(c).over(f), F.lit(0.0)).otherwise(F.stddev_samp(c).over(f))
+    return F.when(F.count(c).over(f) == n, spread)
 
 
 def simple_return(close: str, w: WindowSpec, n: int) -> Column:
@@ -44,14 +48,15 @@ def with_returns(df: DataFrame, w: WindowSpec, periods=config.RETURN_PERIODS,
 
 def with_bollinger(df: DataFrame, w: WindowSpec, n: int = config.BAND_ROWS,
                    k: float = config.BAND_WIDTH_K, close: str = "close") -> DataFrame:
-    """Twelve-row bands, band position (not clipped) and bandwidth."""
+    """Twelve-row bands, band position (not clipped, 0 without any spread) and bandwidth."""
     eps = F.lit(config.EPS)
     df = df.select("*", rolling_mean(close, w, n).alias("ma"), rolling_std(close, w, n).alias("std"))
     upper = F.col("ma") + F.lit(k) * F.col("std")
     lower = F.col("ma") - F.lit(k) * F.col("std")
     return df.select(
         "*", upper.alias("bb_upper"), lower.alias("bb_lower"),
-        ((F.col(close) - lower) / (upper - lower + eps)).alias("bb_position"),
+        F.when(F.col("std") == 0, F.lit(0.0))
+        .otherwise((F.col(close) - lower) / (upper - lower + eps)).alias("bb_position"),
         ((upper - lower) / (F.col("ma") + eps)).alias("bb_bandwidth"),
     )
 

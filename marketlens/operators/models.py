@@ -8,6 +8,7 @@ thread pool, each fit reading only its token's partition of a written training t
 
 from __future__ import annotations
 
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from marketlens import config
 from marketlens.operators.blocks import ROW, number_rows
 from marketlens.session import materialize
+from marketlens.sources.sinks import list_versions, mark_done, version_path
 
+logger = logging.getLogger(__name__)
 FEATURES = list(config.FEATURES)
 
 
@@ -163,18 +166,14 @@ def fit_token_models(spark: SparkSession, prepared_path: str, tokens: dict[str,
     names = sorted(tokens, key=lambda t: -tokens[t][0])
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names) or 1))) as pool:
         results = list(pool.map(one, names))
+    mark_done(spark, version_path(model_root, version))
     return spark.createDataFrame(results, "token string, n_train bigint, n_test bigint, test_auc double")
 
 
 def latest_version(spark: SparkSession, model_root: str) -> int | None:
-    """Newest saved model version under ``model_root``, or None."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(model_root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jvm_path)
-                if st.getPath().getName().startswith("version=")]
-    return max(versions) if versions else None
+    """Newest completely trained model version under ``model_root``, or None."""
+    versions = list_versions(spark, model_root)
+    return versions[-1] if versions else None
 
 
 def saved_tokens(spark: SparkSession, model_root: str, version: int) -> list[str]:
@@ -193,10 +192,19 @@ def saved_tokens(spark: SparkSession, model_root: str, version: int) -> list[str
 _LOADED: dict = {}
 
 
-def load_models(spark: SparkSession, model_root: str, version: int | None = None) -> dict:
-    """token -> PipelineModel for the given (default: newest) version."""
+def _load(path: str):
+    """The model saved at ``path``, or None with a warning if it can't be read."""
     from pyspark.ml import PipelineModel
 
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        logger.warning("unreadable model %s: its token scores 0.0", path, exc_info=True)
+        return None
+
+
+def load_models(spark: SparkSession, model_root: str, version: int | None = None) -> dict:
+    """token -> PipelineModel for the given (default: newest) version; unreadable ones are left out."""
     version = latest_version(spark, model_root) if version is None else version
     if version is None:
         return {}
@@ -205,9 +213,10 @@ def load_models(spark: SparkSession, model_root: str, version: int | None = None
     missing = [p for p in paths.values() if p not in _LOADED]
     # Each load runs a few small Spark jobs (metadata and tree data), so load concurrently.
     with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(missing) or 1))) as pool:
-        for p, m in zip(missing, pool.map(PipelineModel.load, missing)):
-            _LOADED[p] = m
-    return {t: _LOADED[p] for t, p in paths.items()}
+        for p, m in zip(missing, pool.map(_load, missing)):
+            if m is not None:
+                _LOADED[p] = m
+    return {t: _LOADED[p] for t, p in paths.items() if p in _LOADED}
 
 
 def model_feature_order(model) -> list[str]:

@@ -38,6 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get(_CHECKPOINT_CONF, None)
     if not base:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to shared storage: executors can't see local folders")
         base = tempfile.mkdtemp(prefix="marketlens-ckpt-")
         spark.conf.set(_CHECKPOINT_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -13,20 +13,32 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 
-_CORRUPT = "_corrupt_body"
-_PARSE_SCHEMA = T.StructType(list(schemas.ARTICLE_BODY.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_ARTICLE = schemas.ARTICLE_BODY["articles"].dataType.elementType
+# Elements stay JSON text at first, so that one odd element doesn't cost the others.
+_BODY = T.ArrayType(T.StructType([
+    T.StructField("status", T.StringType()), T.StructField("articles", T.ArrayType(T.StringType()))]))
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_doc", F.from_json("body", _PARSE_SCHEMA, _PARSE_OPTIONS))
+    """Add ``_doc``, the body's fields, and ``_is_json``: the body is one JSON value and no more.
+
+    The parser stops after a first value. Within brackets it has to read to the end.
+    """
+    listed = F.concat(F.lit("["), "body", F.lit("]"))
+    return responses.withColumn(
+        "_is_json", F.coalesce(F.size(F.from_json(listed, "array<string>")) == 1, F.lit(False))
+    ).withColumn("_doc", F.when(F.col("_is_json"), F.get(F.from_json(listed, _BODY), F.lit(0))))
 
 
 def parse_article_responses(responses: DataFrame) -> DataFrame:
-    """One row per element of each response's ``articles`` array, in array position."""
+    """One row per element of each response's ``articles`` array, in array position.
+
+    An element that isn't an object gives a row without any field.
+    """
     p = _parsed(responses).filter(F.col("_doc.articles").isNotNull())
     exploded = p.select("response_id", "fetched_at", "lang",
-                        F.posexplode("_doc.articles").alias("position", "a"))
+                        F.posexplode("_doc.articles").alias("position", "_text")) \
+        .withColumn("a", F.from_json("_text", _ARTICLE))
     return exploded.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
@@ -42,12 +54,11 @@ def parse_article_responses(responses: DataFrame) -> DataFrame:
 def article_parse_rejects(responses: DataFrame) -> DataFrame:
     """Responses without a readable ``articles`` array, with reason and status."""
     p = _parsed(responses)
-    is_object = F.json_object_keys("body").isNotNull()
-    is_json = is_object | F.get_json_object("body", "$").isNotNull()
+    is_object = F.col("_is_json") & F.json_object_keys("body").isNotNull()
     reason = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(F.col("_doc.articles").isNotNull(), F.lit(None).cast("string"))
-        .when(is_json, F.lit("no_articles"))
+        .when(F.col("_is_json"), F.lit("no_articles"))
         .otherwise(F.lit("bad_json"))
     )
     status = F.when(is_object, F.get_json_object("body", "$.status"))

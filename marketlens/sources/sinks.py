@@ -16,15 +16,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Completed versions under ``root`` (those with a ``_SUCCESS`` marker or model metadata)."""
+DONE = "_SUCCESS"
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Mark a version that several writes made as complete; to be called after the last one."""
+    p, fs = _fs(spark, os.path.join(path, DONE))
+    fs.create(p, True).close()
+
+
+def list_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Versions under ``root``: those marked as complete, or all that were ever begun."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("version="):
+        if name.startswith("version=") and (not complete or exists(spark, os.path.join(root, name, DONE))):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -34,7 +43,7 @@ def version_path(root: str, version: int) -> str:
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    v = list_versions(spark, root)
+    v = list_versions(spark, root, complete=False)
     return (v[-1] + 1) if v else 1
 
 
@@ -51,11 +60,6 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = list_versions(spark, root)
-    return spark.read.parquet(version_path(root, v[-1])) if v else None
-
-
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Append rows to the table at ``path``, creating it when absent."""
     w = df.write.mode("append")

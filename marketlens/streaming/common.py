@@ -28,10 +28,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
     A replayed batch sees the same input and the same earlier batches, so its output is
     the same: when the batch's folder already holds a committed write (its ``_SUCCESS``
-    marker), the replay keeps it and writes nothing.  Nothing is ever deleted.
+    marker), the replay keeps it.  It still runs the batch, without output, because a
+    stateful stream commits its state only as its rows are read.  Nothing is ever deleted.
     """
     target = os.path.join(path, f"{BATCH}={int(batch_id)}")
     if exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+        df.write.format("noop").mode("overwrite").save()
         return
     w = df.write.mode("append")
     if partition_by:
@@ -48,7 +50,11 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str, before: int |
 
 
 def run_available(writer, checkpoint: str):
-    """Start a stream over everything available now, wait for it, return the query."""
+    """Start a stream over everything available now, wait for it, return the query.
+
+    The query keeps the progress report of every batch, so that counts over them are whole.
+    """
+    SparkSession.active().conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
