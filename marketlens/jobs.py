@@ -27,6 +27,7 @@ from marketlens.operators import signals as SG
 from marketlens.operators import views as VW
 from marketlens.operators.params import token_settings as _token_settings
 from marketlens.plans import features as FT
+from marketlens.plans import hourly_store as HS
 from marketlens.plans import modeling as MD
 from marketlens.plans import news_ingest as NI
 from marketlens.plans import scan as SC
@@ -88,6 +89,18 @@ def sync_bar_store(spark, tables_dir):
     return spark.read.parquet(out["store"]).select(*BR.BAR_COLUMNS)
 
 
+def hourly_bar_store(spark, tables_dir):
+    """One proper bar per token and hour, written as a new store version."""
+    tb = _t(spark, tables_dir)
+    root = os.path.join(new_workspace(spark, "hourly_bar_store"), "bars")
+    return spark.read.parquet(sinks.write_version(HS.hourly_bars(tb.bar_history, tb.ticks), root))
+
+
+def news_reaction(spark, tables_dir):
+    """Each token's price move after positive, negative and neutral articles."""
+    return HS.news_reaction(hourly_bar_store(spark, tables_dir), _t(spark, tables_dir).news_log)
+
+
 def resample_ticks_hourly(spark, tables_dir):
     """Hourly OHLCV bars per token from all ticks, by event time."""
     return BR.resample_ticks(_t(spark, tables_dir).ticks, 3600)
