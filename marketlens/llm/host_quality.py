@@ -76,7 +76,8 @@ def with_failures(measured: DataFrame) -> DataFrame:
     rules = [
         base,
         F.col("n_symbols") * 5 > n,
-        F.col("n_dup_lines") * 10 > F.col("n_lines") * 3,
+        # One line repeated in a very short text is no sign of junk.
+        (F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") * 10 > F.col("n_lines") * 3),
         (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 15 * n),
     ]
     return measured.withColumns(
