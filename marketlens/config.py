@@ -42,8 +42,8 @@ EPS = 1e-9
 FEATURE_HISTORY_ROWS = 35
 
 # The recursive EMA forgets its start at rate (1 - 2/51) per row.  After this many rows
-# of warm-up the start's weight is (49/51)**2048 < 1e-35, far below double precision,
-# so a block that begins this many rows early reproduces the full recursion.
+# the start's weight is (49/51)**2048 < 1e-35, so a block that begins this many rows early
+# nearly always guesses its first value to the bit.
 EMA_WARMUP_ROWS = 2048
 
 # The run clock of the batch jobs: the end of the stored data.  Jobs take ``as_of`` as a

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import config
-from marketlens.operators.blocks import BLOCK, ROW
+from marketlens.operators.blocks import BLOCK, DEFAULT_BLOCK_ROWS, OWN, ROW, with_blocks
+from marketlens.session import materialize
 
 
 def _frame(w: WindowSpec, n: int) -> WindowSpec:
@@ -88,30 +89,76 @@ def with_forward_label(df: DataFrame, w: WindowSpec, move: str = "move",
     return df.withColumn("label", F.when(change >= F.col(move), 1).otherwise(0).cast("int"))
 
 
-def with_ema(df: DataFrame, key: str = "token", span: int = config.EMA_SPAN,
-             value: str = "close", out: str = "ema") -> DataFrame:
+def _fold(values: list, before: float, alpha: float) -> list:
+    """The EMA after each of ``values``, given its value before them."""
+    out = []
+    for x in values:
+        before = before + alpha * (x - before)
+        out.append(before)
+    return out
+
+
+def _block_starts(rows: DataFrame, key: str, value: str, alpha: float, block_rows: int) -> DataFrame:
+    """The EMA before the first row of each block: (key, block, start).
+
+    Each block first guesses its start from the last rows of the block before it. Where the
+    guess isn't that block's last value to the bit, the block runs again from that value,
+    until all blocks agree. Guesses fail only after long flat stretches, so that few blocks run
+    again; a flat stretch of n blocks takes up to n passes over these blocks.
+    """
+    schema = T.StructType([rows.schema[key], T.StructField(BLOCK, T.LongType()),
+                           T.StructField("_start", T.DoubleType()), T.StructField("_end", T.DoubleType())])
+
+    def guess(pdf):
+        pdf = pdf.sort_values(ROW, kind="stable")
+        lead = int((~pdf[OWN]).sum())
+        values = pdf[value].tolist()
+        ema = _fold(values, values[0], alpha)
+        out = pdf[[key, BLOCK]].head(1).assign(_start=ema[lead - 1] if lead else None, _end=ema[-1])
+        return out if lead < len(values) else out.head(0)
+
+    def run_again(pdf):
+        pdf = pdf.sort_values(ROW, kind="stable")
+        start = pdf["_start"].iat[0]
+        return pdf[[key, BLOCK]].head(1).assign(_start=start, _end=_fold(pdf[value].tolist(), start, alpha)[-1])
+
+    lead_in = min(config.EMA_WARMUP_ROWS, block_rows)
+    known = materialize(with_blocks(rows, block_rows, history=lead_in).groupBy(key, BLOCK).applyInPandas(guess, schema))
+    while True:
+        ends = known.select(key, (F.col(BLOCK) + 1).alias(BLOCK), F.col("_end").alias("_before"))
+        wrong = materialize(known.join(ends, [key, BLOCK]).filter(~F.col("_before").eqNullSafe(F.col("_start")))
+                            .select(key, BLOCK, F.col("_before").alias("_start")))
+        if wrong.isEmpty():
+            return known.select(key, BLOCK, "_start")
+        again = with_blocks(rows, block_rows).join(wrong, [key, BLOCK]).groupBy(key, BLOCK) \
+            .applyInPandas(run_again, schema)
+        known = materialize(known.join(wrong, [key, BLOCK], "left_anti").unionByName(again))
+
+
+def with_ema(numbered: DataFrame, key: str = "token", span: int = config.EMA_SPAN, value: str = "close",
+             out: str = "ema", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Recursive EMA ``e[t] = e[t-1] + a*(x[t] - e[t-1])``, ``a = 2/(span+1)``, ``e[0] = x[0]``.
 
-    Runs once per (key, block) as a pandas fold in row order.  A block starting at row 0
-    is seeded with the series' first value; any other block starts inside its halo, at
-    least ``config.EMA_WARMUP_ROWS`` rows before its first owned row, where the seed's
-    remaining weight is below double precision.  The update is written as
-    ``e + a*(x - e)`` so that a constant series stays exactly constant.
+    ``numbered`` has row numbers ``t`` and should be stored, as it is read more than once.
+    A pandas fold runs once per (key, block) from the value that the block before it ends on,
+    so the result equals one pass over the whole series to the bit, at every block size.
+    The update is written as ``e + a*(x - e)`` so that a constant series stays constant.
     """
     alpha = 2.0 / (span + 1.0)
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType(), True)])
+    rows = numbered.select(key, ROW, value)
+    last_row = rows.agg(F.max(ROW).alias("t")).first()["t"]
+    blocks = numbered.withColumn(BLOCK, F.floor(F.col(ROW) / F.lit(int(block_rows))).cast("long"))
+    if last_row is not None and last_row >= block_rows:
+        blocks = blocks.join(_block_starts(rows, key, value, alpha, block_rows), [key, BLOCK], "left")
+    else:
+        blocks = blocks.withColumn("_start", F.lit(None).cast("double"))
+    schema = T.StructType(list(numbered.schema.fields) + [T.StructField(out, T.DoubleType(), True)])
 
     def fold(pdf):
         pdf = pdf.sort_values(ROW, kind="stable")
-        xs = pdf[value].tolist()
-        result = []
-        if xs:
-            e = xs[0]
-            append = result.append
-            for x in xs:
-                e = e + alpha * (x - e)
-                append(e)
-        pdf[out] = result
-        return pdf
-
-    return df.groupBy(key, BLOCK).applyInPandas(fold, schema)
+        values = pdf[value].tolist()
+        start = pdf["_start"].iat[0] if pdf[BLOCK].iat[0] else values[0]
+        pdf[out] = _fold(values, start, alpha)
+        return pdf[schema.names]
+
+    return blocks.groupBy(key, BLOCK).applyInPandas(fold, schema)

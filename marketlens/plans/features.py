@@ -2,8 +2,8 @@
 
 One plan computes every feature of every token:
 
-    clean bars -> anchor volatility -> nearest-time join -> row numbers -> blocks
-               -> EMA (pandas fold per block) -> windows -> owned rows
+    clean bars -> row numbers -> EMA (pandas fold per block) -> nearest-time join with
+               the anchor's volatility -> blocks -> windows -> owned rows
 
 Windows run per (token, block), so long series spread over many tasks.
 """
@@ -67,23 +67,32 @@ def with_anchor(clean: DataFrame, anchor_vol: DataFrame, bucket_seconds: int = D
                         bucket_seconds=bucket_seconds)
 
 
+def numbered_series(series: DataFrame, bucket_seconds: int, again: bool = True) -> DataFrame:
+    """``series`` with its row numbers.
+
+    Numbering reads the series twice, so it is written first and what lies behind it runs
+    once.  With ``again`` the numbered rows are written too, for callers that read them often.
+    """
+    numbered = number_rows(materialize(series), bucket_seconds=bucket_seconds)
+    return materialize(numbered) if again else numbered
+
+
 def indicator_frame(series: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, future: int = 0,
                     extra_windows=None, ema: bool = True) -> DataFrame:
     """Returns, EMA, trend, bands, regime and volume ratio of an ordered bar series.
 
     ``series`` has one row per (token, ts), and may already carry its row numbers
-    (column ``t``), which are then reused.  The result keeps the block columns, so
-    callers can add more row windows before calling ``owned``.  Without ``ema`` the
-    blocks need only the rolling windows' history.
+    (column ``t``) and its EMA, which are then reused.  The result keeps the block
+    columns, so callers can add more row windows before calling ``owned``.
     """
-    history = max(config.FEATURE_HISTORY_ROWS, config.EMA_WARMUP_ROWS) if ema else config.FEATURE_HISTORY_ROWS
-    numbered = series if ROW in series.columns else number_rows(series, bucket_seconds=bucket_seconds)
-    blocks = with_blocks(numbered, block_rows, history=history, future=future)
+    numbered = series if ROW in series.columns else numbered_series(series, bucket_seconds, again=ema)
+    if ema and "ema" not in numbered.columns:
+        numbered = ind.with_ema(numbered, block_rows=block_rows)
+    f = with_blocks(numbered, block_rows, history=config.FEATURE_HISTORY_ROWS, future=future)
     w = block_window()
-    f = blocks
     if ema:
-        f = ind.with_trend(ind.with_ema(f))
+        f = ind.with_trend(f)
     f = ind.with_returns(f, w)
     f = ind.with_bollinger(f, w)
     f = ind.with_volume_ratio(f, w)
@@ -103,12 +112,11 @@ def feature_frame(history: DataFrame, params: DataFrame | None = None, label: bo
     as-of join and the row blocks all read them, so the deduplicating shuffle of the
     history runs once instead of once per branch.
     """
-    clean = materialize(number_rows(clean_bars(history).select("token", "ts", "close", "volume"),
-                                    bucket_seconds=bucket_seconds))
+    clean = numbered_series(clean_bars(history).select("token", "ts", "close", "volume"), bucket_seconds)
     if check_anchor:
         require_anchor(clean)
     av = anchor_volatility(clean, block_rows=block_rows, bucket_seconds=bucket_seconds)
-    series = with_anchor(clean, av, bucket_seconds=bucket_seconds)
+    series = with_anchor(ind.with_ema(clean, block_rows=block_rows), av, bucket_seconds=bucket_seconds)
     if label:
         series = with_settings(series, params).withColumnRenamed("label_move", "move") \
             .drop("listed", "min_probability", "take_profit", "stop_loss")
@@ -174,8 +182,7 @@ def minute_bar_features(minute_bars: DataFrame, block_rows: int = DEFAULT_BLOCK_
     The numbered bars are written once, so the resample behind them (a shuffle of every
     tick) runs once rather than again for the row-number counts.
     """
-    series = materialize(number_rows(minute_bars.select("token", "ts", "close", "volume"),
-                                     bucket_seconds=bucket_seconds))
+    series = numbered_series(minute_bars.select("token", "ts", "close", "volume"), bucket_seconds)
     f = owned(indicator_frame(series, block_rows=block_rows, bucket_seconds=bucket_seconds))
     return f.select("token", "ts", "close", "return_1", "return_12", "bb_position", "bb_bandwidth",
                     "volatility_regime", "ema")

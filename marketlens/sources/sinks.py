@@ -69,6 +69,14 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> s
     return path
 
 
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a folder that this run has finished writing its final name, in one step."""
+    source, fs = _fs(spark, written)
+    final, _ = _fs(spark, target)
+    if not fs.rename(source, final):
+        raise OSError(f"can't publish {written} as {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

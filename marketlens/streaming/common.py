@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.sinks import exists
+from marketlens.sources.sinks import exists, publish
 
 BATCH = "batch_id"
 
@@ -26,19 +27,20 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id=N``, once.
 
-    A replayed batch sees the same input and the same earlier batches, so its output is
-    the same: when the batch's folder already holds a committed write (its ``_SUCCESS``
-    marker), the replay keeps it.  It still runs the batch, without output, because a
-    stateful stream commits its state only as its rows are read.  Nothing is ever deleted.
+    Each attempt writes to a folder of its own, which readers skip, and gets the batch's
+    name when it is complete; files of an attempt that was stopped are never read.  A
+    replayed batch sees the same input and the same earlier batches, so its output is the
+    same and the first one stays.  The replay still runs the batch, without output, because
+    a stateful stream commits its state only as its rows are read.
     """
     target = os.path.join(path, f"{BATCH}={int(batch_id)}")
-    if exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+    if exists(df.sparkSession, target):
         df.write.format("noop").mode("overwrite").save()
         return
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+    attempt = os.path.join(path, "_attempts", f"{int(batch_id)}-{uuid.uuid4().hex}")
+    w = df.write.partitionBy(*partition_by) if partition_by else df.write
+    w.parquet(attempt)
+    publish(df.sparkSession, attempt, target)
 
 
 def read_batches(spark: SparkSession, path: str, schema_ddl: str, before: int | None = None) -> DataFrame:

@@ -1,34 +1,33 @@
-"""Signal streams: the live signal board and the per-batch scan with carried feature state.
+"""Signal streams: the live signal board and the scan of all tokens on each batch of ticks.
 
 ``stream_signal_board`` is a streaming aggregation (state: one row per token) whose full
 board is published after every micro-batch.
 
-``stream_signal_scan`` appends arriving ticks as flat bars and rescans every token on
-each batch.  Instead of recomputing all history, it carries per token the last
-``STATE_ROWS`` clean bars: enough rows that every feature of the newest bar, the
-recursive EMA included, equals the value over the full history to double precision.
+``stream_signal_scan`` keeps the ticks of every batch, and on each batch rescans every
+token over the whole bar store, with models that it may have just retrained on it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import config, schemas
 from marketlens.functions.parsing import token_of
 from marketlens.operators import models as M
 from marketlens.operators.alerts import OUTBOX_COLUMNS, signal_alerts
-from marketlens.operators.bars import BAR_COLUMNS, clean_bars
+from marketlens.operators.bars import BAR_COLUMNS
 from marketlens.operators.signals import SIGNAL_COLUMNS, activity
 from marketlens.plans.features import inference_set
 from marketlens.plans.scan import scan_signals, with_signal_ids
 from marketlens.streaming.common import BATCH, file_stream, read_batches, run_available, write_batch
 
 BOARD_COLUMNS = SIGNAL_COLUMNS + ("activity",)
-STATE_ROWS = config.EMA_WARMUP_ROWS + config.FEATURE_HISTORY_ROWS + 1
+logger = logging.getLogger(__name__)
 
 
 def stream_signal_board(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -56,57 +55,52 @@ def latest_board(spark: SparkSession, board_path: str) -> DataFrame:
     return b.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
 
 
-def tail_state(bars: DataFrame, rows: int = STATE_ROWS) -> DataFrame:
-    """The last ``rows`` clean bars of each token: the carried feature state.
-
-    Carried rows get ``load_id`` 0, so bars of a later batch (loaded with a larger id)
-    replace them at a repeated timestamp.  ``row_number`` filtered to ``rows`` plans as a
-    per-partition top-k before the shuffle, so a long series ships only its tail.
-    """
-    clean = clean_bars(bars.withColumn("load_id", F.coalesce(F.col("load_id"), F.lit(0).cast("long"))))
-    w = Window.partitionBy("token").orderBy(F.desc("ts"))
-    return clean.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= rows) \
-        .drop("_r").withColumn("load_id", F.lit(0).cast("long"))
+def with_flat_bars(history: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``history`` and a flat bar for each tick; a tick replaces a stored bar of its time."""
+    newest = history.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("m")).first()["m"]
+    flat = ticks.select(token_of("ticker").alias("token"), "ts",
+                        *[F.col("price").alias(c) for c in ("open", "high", "low", "close")],
+                        F.lit(0.0).alias("volume"), (F.lit(newest + 1) + F.col(BATCH)).cast("long").alias("load_id"))
+    return history.select(*BAR_COLUMNS, "load_id").unionByName(flat)
 
 
-STATE_DDL = ("token string, ts timestamp_ntz, open double, high double, low double, close double, "
-             "volume double, load_id bigint")
+TICKS_DDL = "tick_id bigint, ticker string, ts timestamp_ntz, price double, size double, received_at timestamp"
 ROWS_DDL = ("id bigint, token string, price double, probability double, signal_status string, "
             "take_profit double, stop_loss double, created_at timestamp_ntz, bar_ts timestamp_ntz")
+ALERTS_DDL = "kind string, alert_key string, text string, parse_mode string, created_at timestamp_ntz"
 
 
 def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, params: DataFrame,
                        signal_log: DataFrame, outbox: DataFrame, model_root: str, out_dir: str,
                        checkpoint: str, as_of: dt.datetime = config.RUN_AS_OF, glob: str | None = None,
                        retrain=None, max_files_per_trigger: int | None = None) -> dict:
-    """On each batch of ticks: update the carried bars, optionally retrain, score, log, alert.
+    """On each batch of ticks: update the bar store, optionally retrain, score, log, alert.
 
-    ``retrain`` is an optional callable ``(bars, batch_id) -> None`` that writes a new
-    model version under ``model_root``; scoring always uses the newest version.
+    The store holds the stored bars and a flat bar for every tick so far, those of the batch
+    included.  Features and training use all of it, so that a quiet token still meets the
+    anchor's bars of its own time.  ``retrain`` is an optional callable
+    ``(store, batch_id) -> None`` that writes a new model version under ``model_root``.
+    Scoring uses the newest complete version, also when retraining fails.
     """
-    state_path = os.path.join(out_dir, "bar_state")
+    ticks_path = os.path.join(out_dir, "ticks")
     rows_path = os.path.join(out_dir, "signal_log_appends")
     alerts_path = os.path.join(out_dir, "alert_outbox")
     ticks = file_stream(spark, source, schemas.TICKS, glob, max_files_per_trigger)
-    flat = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")) \
+    usable = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")) \
         .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["tick_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, state_path, STATE_DDL, before=batch_id)
-        if prior.limit(1).count():
-            newest = prior.agg(F.max(BATCH).alias("m")).first()["m"]
-            state = prior.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
-        else:
-            state = tail_state(history)
-        new_bars = batch.select(token_of("ticker").alias("token"), "ts",
-                                *[F.col("price").alias(c) for c in ("open", "high", "low", "close")],
-                                F.lit(0.0).alias("volume"), F.lit(batch_id + 1).cast("long").alias("load_id"))
-        bars = state.select(*BAR_COLUMNS, "load_id").unionByName(new_bars)
-        write_batch(tail_state(bars), state_path, batch_id)
-        bars = read_batches(spark, state_path, STATE_DDL).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        write_batch(batch, ticks_path, batch_id)
+        arrived = read_batches(spark, ticks_path, TICKS_DDL, before=batch_id + 1)
+        if batch_id and arrived.filter(F.col(BATCH) == batch_id).isEmpty():
+            return  # Spark also runs batches without rows, to clear old state.
+        store = with_flat_bars(history, arrived)
         if retrain is not None:
-            retrain(bars, batch_id)
-        scored = M.score(inference_set(bars), M.load_models(spark, model_root))
+            try:
+                retrain(store, batch_id)
+            except Exception:
+                logger.warning("batch %s scans with the models of an earlier one", batch_id, exc_info=True)
+        scored = M.score(inference_set(store), M.load_models(spark, model_root))
         rows = scan_signals(scored, params, as_of)
         earlier = read_batches(spark, rows_path, ROWS_DDL, before=batch_id).drop(BATCH)
         log = signal_log.select(*SIGNAL_COLUMNS).unionByName(earlier.select(*SIGNAL_COLUMNS))
@@ -114,9 +108,8 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
         write_batch(logged, rows_path, batch_id)
         logged = read_batches(spark, rows_path, ROWS_DDL).filter(F.col(BATCH) == batch_id).drop(BATCH)
         sent = outbox.select(*OUTBOX_COLUMNS).unionByName(
-            read_batches(spark, alerts_path, "kind string, alert_key string, text string, parse_mode string, "
-                                             "created_at timestamp_ntz", before=batch_id).drop(BATCH))
+            read_batches(spark, alerts_path, ALERTS_DDL, before=batch_id).drop(BATCH))
         write_batch(signal_alerts(logged, sent, bar_ts="bar_ts").select(*OUTBOX_COLUMNS), alerts_path, batch_id)
 
-    run_available(flat.writeStream.foreachBatch(each), checkpoint)
-    return {"state": state_path, "signal_log": rows_path, "alerts": alerts_path}
+    run_available(usable.writeStream.foreachBatch(each), checkpoint)
+    return {"ticks": ticks_path, "signal_log": rows_path, "alerts": alerts_path}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import parse_number, parse_published, parse_wall_clock
 from marketlens.operators import bars as BR
+from marketlens.operators import indicators as IND
 from marketlens.operators import models as M
 from marketlens.operators import news as NW
 from marketlens.operators import sentiment as SE
@@ -84,6 +85,20 @@ def test_block_size_does_not_change_results(spark):
             assert (getattr(x, c) is None and getattr(y, c) is None) or getattr(x, c) == pytest.approx(getattr(y, c), rel=1e-12)
 
 
+@pytest.mark.parametrize("block_rows", [4096, 1000])
+def test_trend_after_a_jump_into_a_flat_series(spark, block_rows):
+    # Coming from below, the EMA stays one rounding step under the flat price for good.
+    closes = [1.0] + [100.1] * 9000
+    rows = spark.createDataFrame([("BTC", i, c) for i, c in enumerate(closes)], "token string, t bigint, close double")
+    whole, x = [], closes[0]
+    for c in closes:
+        x = x + 2.0 / 51.0 * (c - x)
+        whole.append(x)
+    got = IND.with_trend(IND.with_ema(rows, block_rows=block_rows)).orderBy("t").collect()
+    assert [r.ema for r in got] == whole
+    assert [r.trend for r in got] == [0] + [1] * 9000
+
+
 def test_forward_labels(spark):
     h = history(spark, {"BTC": [100.0, 100.0, 100.0, 99.0], "SOL": [100.0, 100.0, 100.0, 99.0]})
     f = FT.clean_series_indicators(h, ema=False, params=params(spark))

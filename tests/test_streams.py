@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -112,3 +113,62 @@ def test_replayed_batch_keeps_its_output(spark, tmp_path):
     write_batch(rows.limit(1), path, 1)
     got = read_batches(spark, path, "k bigint, v string")
     assert sorted((r.k, r.batch_id) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_output_of_a_stopped_attempt_is_not_read(spark, tmp_path):
+    from marketlens.streaming.common import read_batches, write_batch
+
+    path = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    # An attempt that was stopped after some of its files.
+    rows.write.parquet(os.path.join(path, "_attempts", "0-stopped"))
+    write_batch(rows, path, 0)
+    assert sorted(r.k for r in read_batches(spark, path, "k bigint, v string").collect()) == [1, 2]
+
+
+def test_signal_scan_sees_all_history_and_retrains(spark, tmp_path):
+    from marketlens.plans import features as FT
+    from marketlens.plans import modeling as MD
+    from marketlens.operators import models as M
+    from marketlens.streaming.signals import BATCH, stream_signal_scan, with_flat_bars
+
+    # SOL ended long before the anchor's newest bars.
+    bars = [(token, T0 - dt.timedelta(hours=h), c, c, c, c, 1.0, 1)
+            for token, hours in (("BTC", range(1, 400)), ("SOL", range(250, 400)))
+            for h in hours for c in [100.0 + (h * 37) % 11]]
+    history = spark.createDataFrame(bars, "token string, ts timestamp_ntz, open double, high double, low double, "
+                                          "close double, volume double, load_id bigint")
+    params = spark.createDataFrame([("BTC", "BTC-USD", 0.01, 0.0, 0.03, 0.012)], schemas.TOKEN_PARAMS)
+    log = spark.createDataFrame([(7, "BTC", 1.0, 50.0, "LONG", None, None, T0)], schemas.SIGNAL_LOG)
+    outbox = spark.createDataFrame([], schemas.ALERT_OUTBOX)
+    src, out = landing(tmp_path, "ticks"), str(tmp_path / "out")
+    models = str(tmp_path / "models")
+    stores = []
+
+    def retrain(store, batch_id):
+        stores.append(store)
+        if len(stores) == 2:
+            raise RuntimeError("training is down")
+        MD.train_models(spark, FT.training_set(store, params), models, str(tmp_path / f"work-{batch_id}"),
+                        params={"maxIter": 2})
+
+    for name, rows in (("a", [tick(1, "BTC-USD", 1, 101.0)]), ("b", [tick(2, "BTC-USD", 2, 104.0)]),
+                       ("c", [tick(2, "BTC-USD", 2, 104.0), tick(3, "BTC-USD", 3, 99.0)])):
+        land(spark, src, name, rows, schemas.TICKS)
+        paths = stream_signal_scan(spark, src, history, params, log, outbox, models, out, str(tmp_path / "ckpt"),
+                                   retrain=retrain)
+    assert M.latest_version(spark, models) == 2  # the second batch used the first one's models
+    rows = spark.read.parquet(paths["signal_log"]).orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(8, 14))
+    assert [r.price for r in rows if r.token == "BTC"] == [101.0, 104.0, 99.0]
+    # min_probability is 0, so every BTC row is LONG; all lie in one hour, which gets one alert.
+    assert [r.alert_key for r in spark.read.parquet(paths["alerts"]).collect()] == ["BTC|2024-03-01T10:00:00"]
+
+    ticks = spark.createDataFrame([tick(i, "BTC-USD", i, p) for i, p in ((1, 101.0), (2, 104.0), (3, 99.0))],
+                                  schemas.TICKS).withColumn(BATCH, F.lit(0))
+    want = {r.token: r for r in FT.inference_set(with_flat_bars(history, ticks)).collect()}
+    got = {r.token: r for r in FT.inference_set(stores[-1]).collect()}
+    assert got == want and got["SOL"].anchor_vol_1 > 0
+    scored = {r.token: r.probability for r in MD.score_latest(spark, FT.inference_set(stores[-1]), models).collect()}
+    last = {r.token: r.probability for r in rows[-2:]}
+    assert last["BTC"] == pytest.approx(100 * scored["BTC"], abs=0.01)
