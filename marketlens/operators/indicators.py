@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marketlens import config
 from marketlens.operators.blocks import BLOCK, DEFAULT_BLOCK_ROWS, OWN, ROW, with_blocks
-from marketlens.session import materialize
+from marketlens.session import written
 
 
 def _frame(w: WindowSpec, n: int) -> WindowSpec:
@@ -101,8 +101,8 @@ def _fold(values: list, before: float, alpha: float) -> list:
 def _block_starts(rows: DataFrame, key: str, value: str, alpha: float, block_rows: int) -> DataFrame:
     """The EMA before the first row of each block: (key, block, start).
 
-    Each block first guesses its start from the last rows of the block before it. Where the
-    guess isn't that block's last value to the bit, the block runs again from that value,
+    Each block first guesses its start from the rows before it. Where the guess isn't the last
+    value of the block before to the bit, the block runs again from that value,
     until all blocks agree. Guesses fail only after long flat stretches, so that few blocks run
     again; a flat stretch of n blocks takes up to n passes over these blocks.
     """
@@ -122,17 +122,17 @@ def _block_starts(rows: DataFrame, key: str, value: str, alpha: float, block_row
         start = pdf["_start"].iat[0]
         return pdf[[key, BLOCK]].head(1).assign(_start=start, _end=_fold(pdf[value].tolist(), start, alpha)[-1])
 
-    lead_in = min(config.EMA_WARMUP_ROWS, block_rows)
-    known = materialize(with_blocks(rows, block_rows, history=lead_in).groupBy(key, BLOCK).applyInPandas(guess, schema))
+    guessed = with_blocks(rows, block_rows, history=config.EMA_WARMUP_ROWS).groupBy(key, BLOCK)
+    known = written(guessed.applyInPandas(guess, schema), "ema-starts")
     while True:
         ends = known.select(key, (F.col(BLOCK) + 1).alias(BLOCK), F.col("_end").alias("_before"))
-        wrong = materialize(known.join(ends, [key, BLOCK]).filter(~F.col("_before").eqNullSafe(F.col("_start")))
-                            .select(key, BLOCK, F.col("_before").alias("_start")))
+        wrong = written(known.join(ends, [key, BLOCK]).filter(~F.col("_before").eqNullSafe(F.col("_start")))
+                        .select(key, BLOCK, F.col("_before").alias("_start")), "ema-wrong-starts")
         if wrong.isEmpty():
             return known.select(key, BLOCK, "_start")
         again = with_blocks(rows, block_rows).join(wrong, [key, BLOCK]).groupBy(key, BLOCK) \
             .applyInPandas(run_again, schema)
-        known = materialize(known.join(wrong, [key, BLOCK], "left_anti").unionByName(again))
+        known = written(known.join(wrong, [key, BLOCK], "left_anti").unionByName(again), "ema-starts")
 
 
 def with_ema(numbered: DataFrame, key: str = "token", span: int = config.EMA_SPAN, value: str = "close",

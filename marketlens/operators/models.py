@@ -8,7 +8,6 @@ thread pool, each fit reading only its token's partition of a written training t
 
 from __future__ import annotations
 
-import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,10 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators.blocks import ROW, number_rows
-from marketlens.session import materialize
 from marketlens.sources.sinks import list_versions, mark_done, version_path
 
-logger = logging.getLogger(__name__)
 FEATURES = list(config.FEATURES)
 
 
@@ -185,69 +182,3 @@ def saved_tokens(spark: SparkSession, model_root: str, version: int) -> list[str
         return []
     return sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(jvm_path)
                   if st.getPath().getName().startswith("token="))
-
-
-# Loaded models by saved path.  A saved version is never rewritten, so a model loaded
-# once in this process stays valid for every later job of the same session.
-_LOADED: dict = {}
-
-
-def _load(path: str):
-    """The model saved at ``path``, or None with a warning if it can't be read."""
-    from pyspark.ml import PipelineModel
-
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        logger.warning("unreadable model %s: its token scores 0.0", path, exc_info=True)
-        return None
-
-
-def load_models(spark: SparkSession, model_root: str, version: int | None = None) -> dict:
-    """token -> PipelineModel for the given (default: newest) version; unreadable ones are left out."""
-    version = latest_version(spark, model_root) if version is None else version
-    if version is None:
-        return {}
-    tokens = saved_tokens(spark, model_root, version)
-    paths = {t: model_path(model_root, version, t) for t in tokens}
-    missing = [p for p in paths.values() if p not in _LOADED]
-    # Each load runs a few small Spark jobs (metadata and tree data), so load concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(missing) or 1))) as pool:
-        for p, m in zip(missing, pool.map(_load, missing)):
-            if m is not None:
-                _LOADED[p] = m
-    return {t: _LOADED[p] for t, p in paths.items() if p in _LOADED}
-
-
-def model_feature_order(model) -> list[str]:
-    """The feature order stored in a model's assembler stage."""
-    return list(model.stages[0].getInputCols())
-
-
-def score(features: DataFrame, models: dict) -> DataFrame:
-    """Class-1 probability per feature row from its token's model.
-
-    Rows of tokens without a model, or with any NULL feature, get 0.0.
-    """
-    from pyspark.ml.functions import vector_to_array
-
-    complete = F.lit(True)
-    for c in FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    # One row per token: materialise it once (reliably) instead of recomputing the
-    # feature plan in every model's branch.
-    base = materialize(features.withColumn("_complete", complete))
-    parts = []
-    for token, model in sorted(models.items()):
-        rows = base.filter((F.col("token") == F.lit(token)) & F.col("_complete"))
-        scored = model.transform(rows.withColumn("label_d", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
-        parts.append(scored.select("token", "ts", vector_to_array("probability")[1].alias("_prob")))
-    out = base.select("token", "ts", "close")
-    if parts:
-        probs = parts[0]
-        for p in parts[1:]:
-            probs = probs.unionByName(p)
-        out = out.join(probs, ["token", "ts"], "left")
-    else:
-        out = out.withColumn("_prob", F.lit(None).cast("double"))
-    return out.select("token", "ts", "close", F.coalesce("_prob", F.lit(0.0)).alias("probability"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators import models as M
+from marketlens.operators.tree_scores import feature_orders, score_versions
 from marketlens.session import materialize
 from marketlens.sources import sinks
 
@@ -53,9 +54,9 @@ def train_models(spark: SparkSession, training: DataFrame, model_root: str, work
 
 def model_status(spark: SparkSession, tokens: DataFrame, model_root: str) -> DataFrame:
     """Ready or Missing per token, with the feature order its model (or the default) uses."""
-    models = M.load_models(spark, model_root)
-    rows = [(t, M.model_feature_order(m)) for t, m in sorted(models.items())]
-    saved = spark.createDataFrame(rows, "token string, _features array<string>")
+    newest = M.latest_version(spark, model_root)
+    saved = feature_orders(spark, model_root).filter(F.col("version") == F.lit(newest)) \
+        .select("token", F.col("features").alias("_features"))
     default = F.array(*[F.lit(c) for c in FEATURES])
     j = tokens.select("token").distinct().join(saved, "token", "left")
     return j.select("token",
@@ -65,4 +66,13 @@ def model_status(spark: SparkSession, tokens: DataFrame, model_root: str) -> Dat
 
 def score_latest(spark: SparkSession, inference: DataFrame, model_root: str) -> DataFrame:
     """Class-1 probability of each token's newest feature row (0.0 without a model)."""
-    return M.score(inference, M.load_models(spark, model_root))
+    newest = M.latest_version(spark, model_root)
+    if newest is None:
+        return inference.select("token", "ts", "close", F.lit(0.0).alias("probability"))
+    return score_versions(inference, model_root, [newest]).select("token", "ts", "close", "probability")
+
+
+def model_scores(spark: SparkSession, inference: DataFrame, model_root: str) -> DataFrame:
+    """Class-1 probability of each inference row by every complete saved version."""
+    return score_versions(inference, model_root, sinks.list_versions(spark, model_root)).select(
+        "token", "version", "ts", "close", "status", "probability")

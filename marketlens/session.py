@@ -65,3 +65,14 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Unlike ``materialize``, the result forgets the size estimates of the plan behind it.
+    A loop that joins its own last result needs that, as the estimates multiply on each pass.
+    """
+    path = os.path.join(new_workspace(df.sparkSession, name), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -80,3 +80,9 @@ def publish(spark: SparkSession, written: str, target: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob ``pattern``."""
+    p, fs = _fs(spark, pattern)
+    return bool(fs.globStatus(p))

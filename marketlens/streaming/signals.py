@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from marketlens import config, schemas
 from marketlens.functions.parsing import token_of
-from marketlens.operators import models as M
 from marketlens.operators.alerts import OUTBOX_COLUMNS, signal_alerts
 from marketlens.operators.bars import BAR_COLUMNS
 from marketlens.operators.signals import SIGNAL_COLUMNS, activity
 from marketlens.plans.features import inference_set
+from marketlens.plans.modeling import score_latest
 from marketlens.plans.scan import scan_signals, with_signal_ids
 from marketlens.streaming.common import BATCH, file_stream, read_batches, run_available, write_batch
 
@@ -100,7 +100,7 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
                 retrain(store, batch_id)
             except Exception:
                 logger.warning("batch %s scans with the models of an earlier one", batch_id, exc_info=True)
-        scored = M.score(inference_set(store), M.load_models(spark, model_root))
+        scored = score_latest(spark, inference_set(store), model_root)
         rows = scan_signals(scored, params, as_of)
         earlier = read_batches(spark, rows_path, ROWS_DDL, before=batch_id).drop(BATCH)
         log = signal_log.select(*SIGNAL_COLUMNS).unionByName(earlier.select(*SIGNAL_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens import session
 from marketlens.functions import parsing
 from marketlens.operators import indicators, models
+from marketlens.plans import modeling
 from marketlens.sources import articles, sinks
 
 
@@ -51,7 +52,10 @@ def test_unfinished_model_versions_are_passed_over(spark, tmp_path):
             sinks.mark_done(spark, path)
     assert models.latest_version(spark, root) == 1
     assert sinks.next_version(spark, root) == 3
-    assert models.load_models(spark, root) == {}  # the saved model can't be read
+    # The saved model is an empty folder, so it can't be read and its token scores 0.0.
+    row = spark.createDataFrame([("AAAA", dt.datetime(2026, 1, 1), 5.0) + (1.0,) * 9], "token string, "
+                                "ts timestamp_ntz, close double, " + ", ".join(f"{c} double" for c in models.FEATURES))
+    assert [r.probability for r in modeling.score_latest(spark, row, root).collect()] == [0.0]
 
 
 def test_clusters_need_a_shared_folder(spark, monkeypatch):
