@@ -22,6 +22,7 @@ from marketlens.operators import alerts as AL
 from marketlens.operators import bars as BR
 from marketlens.operators import models as M
 from marketlens.operators import news as NW
+from marketlens.operators import outcomes as OC
 from marketlens.operators import sentiment as SE
 from marketlens.operators import signals as SG
 from marketlens.operators import views as VW
@@ -39,6 +40,7 @@ from marketlens.sources.articles import parse_article_responses as _parse_articl
 from marketlens.sources.bar_exports import bar_export_rejects as _bar_export_rejects
 from marketlens.sources.bar_exports import read_bar_exports as _read_bar_exports
 from marketlens.sources.bar_exports import usable_export_bars
+from marketlens.sources.bar_files import read_bar_files
 from marketlens.sources.tables import Tables
 
 AS_OF = config.RUN_AS_OF
@@ -96,6 +98,12 @@ def hourly_bar_store(spark, tables_dir):
     return spark.read.parquet(sinks.write_version(HS.hourly_bars(tb.bar_history, tb.ticks), root))
 
 
+def import_csv_store(spark, folder):
+    """Load a folder of CSV files, one per token, into a new typed bar store."""
+    root = os.path.join(new_workspace(spark, "import_csv_store"), "bars")
+    return spark.read.parquet(sinks.write_version(read_bar_files(spark, folder), root))
+
+
 def news_reaction(spark, tables_dir):
     """Each token's price move after positive, negative and neutral articles."""
     return HS.news_reaction(hourly_bar_store(spark, tables_dir), _t(spark, tables_dir).news_log)
@@ -463,6 +471,12 @@ def signal_display(spark, tables_dir):
     return VW.signal_display(signal_board(spark, tables_dir))
 
 
+def signal_outcomes(spark, tables_dir):
+    """Whether later trades reached each LONG signal's take-profit or stop-loss first."""
+    tb = _t(spark, tables_dir)
+    return OC.signal_outcomes(tb.signal_log, tb.ticks)
+
+
 def apply_rescores(spark, tables_dir):
     """Write stand-in scores back into a new version of the signal log by id."""
     tb = _t(spark, tables_dir)
@@ -595,3 +609,14 @@ def stream_signal_scan(spark, tables_dir):
     out = run(spark, tables_dir, tb.bar_history, tb.token_params, tb.signal_log, tb.alert_outbox, root, ws, ckpt,
               AS_OF, glob="ticks.parquet")
     return spark.read.parquet(out["signal_log"]).drop("batch_id")
+
+
+def stream_live_cycle(spark, tables_dir):
+    """The last scan of the live loop: each batch of ticks updates the store, the models and the signals."""
+    from marketlens.streaming.signals import latest_scan, stream_live_cycle as run
+
+    tb = _t(spark, tables_dir)
+    ws, ckpt = _stream_dirs(spark, "stream_live_cycle")
+    out = run(spark, tables_dir, tb.bar_history, tb.token_params, tb.signal_log, tb.alert_outbox, ws, ckpt,
+              AS_OF, glob="ticks.parquet")
+    return latest_scan(spark, out["signal_log"])

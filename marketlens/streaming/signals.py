@@ -5,6 +5,7 @@ board is published after every micro-batch.
 
 ``stream_signal_scan`` keeps the ticks of every batch, and on each batch rescans every
 token over the whole bar store, with models that it may have just retrained on it.
+``stream_live_cycle`` does so over a store of proper hourly bars and always retrains.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from marketlens.functions.parsing import token_of
 from marketlens.operators.alerts import OUTBOX_COLUMNS, signal_alerts
 from marketlens.operators.bars import BAR_COLUMNS
 from marketlens.operators.signals import SIGNAL_COLUMNS, activity
-from marketlens.plans.features import inference_set
-from marketlens.plans.modeling import score_latest
-from marketlens.plans.scan import scan_signals, with_signal_ids
+from marketlens.plans.features import inference_set, training_set
+from marketlens.plans.hourly_store import hourly_bars
+from marketlens.plans.modeling import score_latest, train_models
+from marketlens.plans.scan import SCAN_COLUMNS, scan_signals, with_signal_ids
+from marketlens.session import new_workspace
+from marketlens.sources.sinks import write_version
 from marketlens.streaming.common import BATCH, file_stream, read_batches, run_available, write_batch
 
 BOARD_COLUMNS = SIGNAL_COLUMNS + ("activity",)
@@ -73,7 +77,8 @@ ALERTS_DDL = "kind string, alert_key string, text string, parse_mode string, cre
 def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, params: DataFrame,
                        signal_log: DataFrame, outbox: DataFrame, model_root: str, out_dir: str,
                        checkpoint: str, as_of: dt.datetime = config.RUN_AS_OF, glob: str | None = None,
-                       retrain=None, max_files_per_trigger: int | None = None) -> dict:
+                       retrain=None, max_files_per_trigger: int | None = None,
+                       build_store=None) -> dict:
     """On each batch of ticks: update the bar store, optionally retrain, score, log, alert.
 
     The store holds the stored bars and a flat bar for every tick so far, those of the batch
@@ -81,20 +86,25 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
     anchor's bars of its own time.  ``retrain`` is an optional callable
     ``(store, batch_id) -> None`` that writes a new model version under ``model_root``.
     Scoring uses the newest complete version, also when retraining fails.
+
+    ``build_store`` is an optional callable ``(history, ticks so far) -> store`` for another
+    kind of store.  It gets every tick as it arrived, redelivered and late ones included.
     """
     ticks_path = os.path.join(out_dir, "ticks")
     rows_path = os.path.join(out_dir, "signal_log_appends")
     alerts_path = os.path.join(out_dir, "alert_outbox")
     ticks = file_stream(spark, source, schemas.TICKS, glob, max_files_per_trigger)
-    usable = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")) \
-        .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["tick_id"])
+    if build_store is None:
+        build_store = with_flat_bars
+        ticks = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")) \
+            .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["tick_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, ticks_path, batch_id)
         arrived = read_batches(spark, ticks_path, TICKS_DDL, before=batch_id + 1)
         if batch_id and arrived.filter(F.col(BATCH) == batch_id).isEmpty():
             return  # Spark also runs batches without rows, to clear old state.
-        store = with_flat_bars(history, arrived)
+        store = build_store(history, arrived)
         if retrain is not None:
             try:
                 retrain(store, batch_id)
@@ -111,5 +121,34 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
             read_batches(spark, alerts_path, ALERTS_DDL, before=batch_id).drop(BATCH))
         write_batch(signal_alerts(logged, sent, bar_ts="bar_ts").select(*OUTBOX_COLUMNS), alerts_path, batch_id)
 
-    run_available(usable.writeStream.foreachBatch(each), checkpoint)
+    run_available(ticks.writeStream.foreachBatch(each), checkpoint)
     return {"ticks": ticks_path, "signal_log": rows_path, "alerts": alerts_path}
+
+
+def stream_live_cycle(spark: SparkSession, source: str, history: DataFrame, params: DataFrame,
+                      signal_log: DataFrame, outbox: DataFrame, out_dir: str, checkpoint: str,
+                      as_of: dt.datetime = config.RUN_AS_OF, glob: str | None = None,
+                      max_files_per_trigger: int | None = None, model_params: dict | None = None) -> dict:
+    """On each batch of ticks: rebuild the hourly store, retrain every model, then scan with them.
+
+    Each cycle writes a new version of the store and of the models.
+    """
+    model_root = os.path.join(out_dir, "models")
+
+    def hourly_store(stored: DataFrame, ticks: DataFrame) -> DataFrame:
+        bars = hourly_bars(stored, ticks).withColumn("load_id", F.lit(0).cast("long"))
+        return spark.read.parquet(write_version(bars, os.path.join(out_dir, "bars")))
+
+    def retrain(store: DataFrame, batch_id: int) -> None:
+        train_models(spark, training_set(store, params), model_root, new_workspace(spark, "training"), model_params)
+
+    paths = stream_signal_scan(spark, source, history, params, signal_log, outbox, model_root, out_dir, checkpoint,
+                               as_of, glob, retrain, max_files_per_trigger, hourly_store)
+    return paths | {"models": model_root}
+
+
+def latest_scan(spark: SparkSession, log_path: str) -> DataFrame:
+    """The signal rows of the newest batch that was scanned."""
+    rows = spark.read.parquet(log_path)
+    newest = rows.agg(F.max(BATCH).alias("m")).first()["m"]
+    return rows.filter(F.col(BATCH) == F.lit(newest)).select(*SCAN_COLUMNS)

@@ -172,3 +172,31 @@ def test_signal_scan_sees_all_history_and_retrains(spark, tmp_path):
     scored = {r.token: r.probability for r in MD.score_latest(spark, FT.inference_set(stores[-1]), models).collect()}
     last = {r.token: r.probability for r in rows[-2:]}
     assert last["BTC"] == pytest.approx(100 * scored["BTC"], abs=0.01)
+
+
+def test_live_cycle_ends_alike_however_ticks_arrive(spark, tmp_path):
+    from marketlens.operators import models as M
+    from marketlens.streaming.signals import latest_scan, stream_live_cycle
+
+    bars = [("BTC", T0 - dt.timedelta(hours=h), c, c, c, c, 1.0, 1) for h in range(1, 200) for c in [100.0 + (h * 37) % 11]]
+    history = spark.createDataFrame(bars, "token string, ts timestamp_ntz, open double, high double, low double, "
+                                          "close double, volume double, load_id bigint")
+    params = spark.createDataFrame([("BTC", "BTC-USD", 0.01, 0.0, 0.03, 0.012)], schemas.TOKEN_PARAMS)
+    log = spark.createDataFrame([(7, "BTC", 1.0, 50.0, "LONG", None, None, T0)], schemas.SIGNAL_LOG)
+    outbox = spark.createDataFrame([], schemas.ALERT_OUTBOX)
+    # The second file brings a redelivered tick, an earlier one and a token without stored bars.
+    files = [[tick(1, "BTC-USD", 1, 101.0), tick(2, "BTC-USD", 5, 104.0)],
+             [tick(2, "BTC-USD", 5, 104.0), tick(3, "BTC-USD", 3, 99.0), tick(4, "NEW-USD", 70, 5.0)]]
+    ends = []
+    for name, batches in (("two", files), ("one", [files[0] + files[1]])):
+        src, out = landing(tmp_path, f"cycle-{name}"), str(tmp_path / f"out-{name}")
+        for i, rows in enumerate(batches):
+            land(spark, src, str(i), rows, schemas.TICKS)
+            paths = stream_live_cycle(spark, src, history, params, log, outbox, out, str(tmp_path / f"ckpt-{name}"),
+                                      model_params={"maxIter": 2})
+        assert M.latest_version(spark, paths["models"]) == len(batches)
+        assert [r.alert_key for r in spark.read.parquet(paths["alerts"]).collect()] == ["BTC|2024-03-01T10:00:00"]
+        ids = sorted(r.id for r in spark.read.parquet(paths["signal_log"]).collect())
+        assert ids == list(range(8, 8 + len(ids)))
+        ends.append(sorted((r.token, r.bar_ts, r.price) for r in latest_scan(spark, paths["signal_log"]).collect()))
+    assert ends[0] == ends[1] == [("BTC", T0, 104.0), ("NEW", T0 + dt.timedelta(hours=1), 5.0)]
