@@ -77,6 +77,18 @@ def test_strict_hosts_tolerate_no_failed_rule(table):
     assert found[200].kept and found[201].kept
 
 
+def test_equal_hosts_keep_tables_but_not_symbol_junk(table):
+    rng = random.Random(12)
+    rows = []
+    for i in range(400):
+        text = prose(rng, 40)
+        if i % 20 < 2:  # a made-up table, or made-up junk
+            text = text.replace(" ", " | " if i % 20 else "### ")
+        rows.append((i, text, f"host{i // 20 % 4}", None))
+    found = by_id(host_quality.judge(table(rows)))
+    assert {i for i in found if not found[i].kept} == {i for i in range(400) if i % 20 == 0}
+
+
 def test_smallest_capacity_and_whole_groups(spark):
     rng = random.Random(3)
     for _ in range(4):
