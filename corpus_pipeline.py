@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, tables_dir) and works on all rows that the stage
 before it kept. Its result is written as Parquet and read again for the next stage. All but
-the last stage return rows with the columns of the documents.
+the last stage return rows with the columns of the documents. Up to the mix these include a
+stored key for each row, so that rows without a doc_id and rows that share one stay apart.
 """
 
 from __future__ import annotations
@@ -19,25 +20,56 @@ from marketlens.llm.sharding import assign_shards
 from marketlens.sources.tables import read_table
 
 
+#: Tells apart all rows of a stage's input.
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW_KEY``, which is stored because a second run of a plan may number anew."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keyed ``docs`` whose doc_id is the row's key, for operators that return it."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(
-        docs.columns)
+    """Keyed ``docs`` but for the rows whose keys ``rejected`` holds as doc_id."""
+    keys = stored(rejected.select(F.col("doc_id").alias(ROW_KEY)), "rejected")
+    return docs.join(keys, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, given their host's record."""
-    return _without(docs, judge(docs).filter(~F.col("kept")))
+    docs = _keyed(docs)
+    return _without(docs, judge(_by_key(docs)).filter(~F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least doc_id."""
-    groups = near_duplicates(docs, shingle=5, percent=80)
-    return _without(docs, groups.filter("doc_id <> component_id"))
+    """Of each group of near duplicates, keep the document with the least doc_id.
+
+    Of rows that share that doc_id one stays. Rows without a doc_id come last in their group.
+    Different texts under one doc_id are different documents.
+    """
+    docs = _keyed(docs)
+    found = near_duplicates(_by_key(docs), shingle=5, percent=80)
+    copies = stored(found.filter("doc_id <> component_id").select("doc_id", "component_id"), "near-copies")
+    firsts = copies.select(F.col("component_id").alias("doc_id")).distinct()
+    members = copies.unionByName(firsts.withColumn("component_id", F.col("doc_id")))
+    ids = docs.select(F.col(ROW_KEY).alias("doc_id"), F.col("doc_id").alias("id"))
+    named = stored(members.join(ids, "doc_id"), "near-members")
+    kept = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("kept"))
+    return _without(docs, named.join(kept, "component_id").filter("doc_id <> kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold any passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    docs = _keyed(docs)
+    found = find_passages(_by_key(docs), read_table(spark, tables_dir, "benchmark"))
     return _without(docs, found.filter(F.size("hits") > 0))
 
 
@@ -46,10 +78,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Texts stay whole: of a copy that the mix takes in part, more than half must be taken.
     """
-    _, draws = mix(docs)
-    copies = draws.filter(2 * F.col("words") > F.col("size")).select("doc_id")
+    docs = _keyed(docs)
+    _, draws = mix(docs, row=F.col(ROW_KEY))
+    copies = draws.filter(2 * F.col("words") > F.col("size")).select(F.col("row").alias(ROW_KEY))
     # The copies grow with the corpus, so they are never broadcast.
-    return docs.join(stored(copies, "mixed-copies").hint("merge"), "doc_id").select(docs.columns)
+    return docs.join(stored(copies, "mixed-copies").hint("merge"), ROW_KEY).select(docs.columns).drop(ROW_KEY)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

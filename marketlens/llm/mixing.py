@@ -85,7 +85,8 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     ).select("source_no", "block", "shard")
 
 
-def mix(docs: DataFrame, shards: int = 8, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, shards: int = 8, seed: int = 0,
+        row: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Mix all of ``docs`` by ``source_targets``; returns (rows, draws).
 
     rows: one for each row of ``docs``, with row, doc_id, size in words, source_size, target.
@@ -93,10 +94,11 @@ def mix(docs: DataFrame, shards: int = 8, seed: int = 0) -> tuple[DataFrame, Dat
     place; a shard is read in the order of place. The copy at the end of a source's quota
     gives only its first words, so that the quota is met exactly; all others are whole.
     A null text has no words and is never drawn. The same rows and seed give the same mix.
+    ``row`` is a unique number of each row, by which draws can be joined back to ``docs``.
     """
     sized = stored(docs.select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row")), "mix-sizes")
+        (F.monotonically_increasing_id() if row is None else row).alias("row")), "mix-sizes")
     sources = stored(source_targets(sized), "mix-sources")
     few = broadcast_if_small(sources.withColumnRenamed("source", "name"), BROADCAST_SOURCES)
     rows = sized.join(few, F.col("source").eqNullSafe(F.col("name"))).drop("name")
