@@ -34,15 +34,15 @@ def words_of(text: bytes) -> tuple[bytes, ...]:
 
 
 class PassageSearch:
-    """Finds all windows of the given items; ``items`` are (label, text) pairs."""
+    """Finds all windows of the given items; ``items`` are (label or None, text) pairs."""
 
-    def __init__(self, items: list[tuple[str, bytes]]):
+    def __init__(self, items: list[tuple[str | None, bytes]]):
         patterns: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
         for label, text in items:
             words = words_of(text)
             size = min(WINDOW, len(words))
             for i in range(len(words) - size + 1 if size else 0):
-                patterns[size][words[i:i + size]].add(label)
+                patterns[size][words[i:i + size]].update([] if label is None else [label])
         self.tables = [self._table(size, found) for size, found in sorted(patterns.items())]
 
     @staticmethod
@@ -69,7 +69,7 @@ class PassageSearch:
                     end += shift
                     continue
                 found = buckets[part].get(words[end - size:end])
-                if found:
+                if found is not None:
                     places.append((end - size, end))
                     labels.update(found)
                 end += 1
@@ -87,10 +87,10 @@ def _covered(places: list[tuple[int, int]]) -> list[dict[str, int]]:
     return runs
 
 
-def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str, bytes]]]:
+def _item_blocks(benchmark: DataFrame) -> list[list[tuple[str | None, bytes]]]:
     """The items in lists whose texts hold about ``PATTERN_BYTES`` at most."""
     items = benchmark.select(F.col("item_id").cast("string").alias("label"), "text").filter(
-        "item_id is not null and text is not null").distinct()
+        "text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = total // PATTERN_BYTES + 1
     block = F.pmod(F.xxhash64("label", "text"), F.lit(n))
@@ -103,7 +103,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: doc_id, n_words, hits (runs of word positions
     covered by windows, as start and exclusive end) and items (the item_ids found, as sorted
     strings). An item of fewer than ten words is one window; items and documents without
-    words match nothing, and items without an id are left out. A benchmark beyond
+    words match nothing. Items without an id count in hits but not in items. A benchmark beyond
     ``PATTERN_BYTES`` is searched in several passes, none of which shuffles the documents.
     """
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])

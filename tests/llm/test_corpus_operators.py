@@ -244,6 +244,15 @@ def test_benchmark_words_match_brute_force(spark, table, monkeypatch, pattern_by
         assert {w for r in found[i].hits for w in range(r.start, r.end)} == hit
 
 
+def test_items_without_id_are_found_but_not_named(spark, table):
+    item = " ".join(f"w{k}" for k in range(12))
+    found = by_id(decontaminate.find_passages(
+        table([(1, f"so {item} ends"), (2, "nothing of it")]),
+        spark.createDataFrame([(None, item)], "item_id long, text string")))
+    assert [(r.start, r.end) for r in found[1].hits] == [(1, 13)] and found[1]["items"] == []
+    assert found[2].hits == []
+
+
 def test_language_of_held_out_texts(table):
     rng = random.Random(11)
     words = {"en": ["the", "which", "through", "with"], "de": ["der", "nicht", "schon", "auch"],
