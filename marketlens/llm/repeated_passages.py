@@ -1,10 +1,10 @@
 """Find every passage that occurs earlier in the corpus, to the byte.
 
 A difference cover picks few positions of every text, so that any two equal passages hold a
-picked position at the same place, whatever their offsets. These cover samples are ranked
-first: a passage whose samples are all unique can't repeat and is left out. The remaining
-suffixes are dealt to buckets and sorted bucket by bucket, which bounds memory. Two suffixes
-tie when their first ``length`` bytes are equal; the earliest one stays.
+picked position at the same place, whatever their offsets. The texts at these positions are
+compared first: a passage whose samples are all unique can't repeat and is left out. For the
+remaining positions, fingerprints of the next ``length`` bytes are dealt to buckets and grouped
+bucket by bucket, which bounds memory. Of positions with equal fingerprints the earliest stays.
 """
 
 from __future__ import annotations
