@@ -30,13 +30,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Fingerprints:
-    """Equal parts of ``data`` have equal fingerprints, wherever they lie."""
+    """Equal parts of ``data`` have equal fingerprints, wherever they lie.
+
+    ``data`` holds bytes, or random 64-bit numbers that stand for longer units such as words.
+    """
 
     def __init__(self, data: np.ndarray):
         powers = _powers_to(len(data))
         self._inverse = powers[1]
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * powers[0, :len(data)], out=self._sums[1:])
+        values = data if data.dtype == np.uint64 else _VALUES[data]
+        np.cumsum(values * powers[0, :len(data)], out=self._sums[1:])
 
     def rolling(self, size: int) -> np.ndarray:
         """A 32-bit value for every run of ``size`` bytes, cheaper than its fingerprint."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontaminate, host_quality, language_id, mixing, near_duplicates, personal_data,
-    repeated_passages, secret_scan, sharding, token_counts,
+    repeated_passages, secret_scan, sharding, shared_passages, token_alignment, token_counts,
 )
 from marketlens.sources.tables import read_table
 
@@ -108,3 +108,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without passages of 100 bytes that occur earlier."""
     return repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents"), length=100)
+
+
+def shared_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages of 35 words that occur anywhere else."""
+    return shared_passages.remove_shared(read_table(spark, tables_dir, "documents"), length=35)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level encoding and a piece encoding of every document line up."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align(read_table(spark, tables_dir, "documents"), *files)
