@@ -28,6 +28,8 @@ COMMON_WINDOWS = 1 << 19
 SHARD_WORDS = 1 << 17
 #: Windows that a group holds on average, and the fewest groups.
 BUCKET_KEYS, BUCKETS = 1 << 21, 64
+#: Bytes of text whose words a task holds at once; their arrays take about 50 times as much.
+PIECE_BYTES = 1 << 20
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -59,7 +61,7 @@ def _repeated_here(length: int):
     def count(batches):
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), PIECE_BYTES):
                 words = _Words(data, offsets, length)
                 keys, once, counts = np.unique(words.keys, return_index=True, return_counts=True)
                 more = counts > 1
@@ -126,7 +128,7 @@ def _unknown(shared, length: int, buckets: int):
         matcher = _Matcher(shared)
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), PIECE_BYTES):
                 words = _Words(data, offsets, length)
                 known = np.concatenate([np.zeros(0, bool), *(
                     matcher.known(words, i, length) for i in range(len(offsets) - 1))])
@@ -162,7 +164,7 @@ def _cleaned(shared, length: int):
         matcher = _Matcher(shared)
         for batch in batches:
             recurring = batch.column("recurring").to_pylist()
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), PIECE_BYTES):
                 words = _Words(data, offsets, length)
                 firsts = np.searchsorted(words.text, np.arange(len(offsets)))
                 n_words, removed, kept = [], [], []
