@@ -71,6 +71,9 @@ GBT_PARAMS = dict(
 SPLIT_TEST_FRACTION = 0.25
 SPLIT_SEED = 42
 
+# How far back the backtest of the scan reaches.
+BACKTEST_SPAN = _dt.timedelta(days=7)
+
 # How many of the newest articles of each search response are considered.
 ARTICLES_PER_RESPONSE = 10
 FEED_ROWS = 10

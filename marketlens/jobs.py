@@ -27,6 +27,7 @@ from marketlens.operators import sentiment as SE
 from marketlens.operators import signals as SG
 from marketlens.operators import views as VW
 from marketlens.operators.params import token_settings as _token_settings
+from marketlens.plans import backtest as BT
 from marketlens.plans import features as FT
 from marketlens.plans import hourly_store as HS
 from marketlens.plans import modeling as MD
@@ -352,6 +353,14 @@ def scan_signals(spark, tables_dir):
     return spark.read.parquet(out["rows"]).select(*SC.SCAN_COLUMNS)
 
 
+def backtest_scanner(spark, tables_dir):
+    """Every bar of the newest week as the scan would have scored it then, with older models."""
+    tb = _t(spark, tables_dir)
+    out = BT.backtest(tb.bar_history, tb.token_params, AS_OF - config.BACKTEST_SPAN,
+                      new_workspace(spark, "backtest_scanner"))
+    return spark.read.parquet(out["backtest"])
+
+
 def batch_run(spark, tables_dir):
     """Sync the store, train on it, then scan every token with the fresh models."""
     tb = _t(spark, tables_dir)

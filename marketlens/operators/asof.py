@@ -1,18 +1,12 @@
-"""Nearest-time as-of join without a distance limit, partitioned by time bucket.
+"""As-of joins by time: the nearest right row, or the newest that isn't later.
 
-Spark has no public nearest as-of join.  This one unions both sides, partitions them by
-``(time bucket, salt)`` and finds each left row's previous and next right rows with two
-running ``last(ignorenulls)`` windows (ascending, and descending, time).  A left row in
-a bucket with no right row takes its candidates from a per-bucket summary of the right
-side: the last right row before the bucket and the first after it.
+Spark has no public as-of join. This one looks up each different time of the left side once and
+joins the answers back, so that many left rows at one time cost no more than one. The times of
+both sides are cut into ranges of about equal row counts. Inside a range two running windows
+find the right rows around each time; the last right row before a range and the first one after
+it come from a summary with one row per range.
 
-- Work per task is one time bucket of one salt, so a hot key on the left does not
-  make a hot task; the right side is copied once per salt.
-- The summary has one row per time bucket; its running scan is bounded by the time
-  span divided by the bucket width, not by the data size.
-- The right payload travels as one struct, so a nearest row whose values are NULL still
-  wins.  At equal distance the earlier right row wins; an exact time match is
-  distance 0.
+The right payload travels as one struct, so a matched row whose values are NULL still wins.
 """
 
 from __future__ import annotations
@@ -21,60 +15,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import epoch_micros
+from marketlens.session import materialize
 
+#: Different times that one task orders on average.
+RANGE_ROWS = 1 << 17
 
-def asof_nearest(left: DataFrame, right: DataFrame, on: str, payload: list[str],
-                 match_time: str, salt_by: list[str] | None = None, salts: int = 4,
-                 bucket_seconds: int = 86400) -> DataFrame:
-    """Left rows with the payload of the right row nearest in ``on``.
 
-    ``right`` must have one row per ``on`` value.  ``match_time`` names the output
-    column holding the matched right row's time; NULL when ``right`` is empty.
+def asof_matches(times: DataFrame, right: DataFrame, on: str, payload: list[str], match_time: str,
+                 look_ahead: bool = True, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """One row per different time ``on`` of ``times`` with the right row that matches it.
+
+    ``right`` has one row per time.  With ``look_ahead`` the nearest row matches, at equal
+    distance the earlier one; without it, the newest row at or before the time.
     """
-    step = F.lit(int(bucket_seconds) * 1_000_000)
-    n_salts = max(int(salts), 1)
-    left_cols = left.columns
+    row = F.struct(F.col(on).alias(match_time), *payload)
+    held = right.select(on, row.alias("_r"), F.lit(False).alias("_asked"))
+    asked = times.select(on).distinct().select(on, F.lit(None).cast(held.schema["_r"].dataType).alias("_r"),
+                                               F.lit(True).alias("_asked"))
+    marks = materialize(asked.union(held).filter(F.col(on).isNotNull()).groupBy(on).agg(
+        F.first("_r", ignorenulls=True).alias("_r"), F.max("_asked").alias("_asked")))
+    ranges = marks.count() // range_rows + 1
+    if ranges > 1:
+        # Written, because ranges cut anew for a second reader could differ.
+        marks = materialize(marks.repartitionByRange(ranges, on).withColumn("_range", F.spark_partition_id()))
+    else:
+        marks = marks.withColumn("_range", F.lit(0))
+
+    filled = F.when(F.col("_r").isNotNull(), F.col(on))
+    summary = marks.groupBy("_range").agg(F.min_by("_r", filled).alias("_first"), F.max_by("_r", filled).alias("_last"))
+    others = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    around = summary.select("_range", F.last("_last", ignorenulls=True).over(others).alias("_before"),
+                            F.last("_first", ignorenulls=True).over(later).alias("_after"))
 
-    r = right.select(
-        F.col(on).alias("_ts"),
-        F.struct(F.col(on).alias(match_time), *[F.col(c) for c in payload]).alias("_r"),
-    ).withColumn("_bucket", F.floor(epoch_micros("_ts") / step))
-    lt = left.withColumn("_ts", F.col(on)).withColumn("_bucket", F.floor(epoch_micros("_ts") / step))
-    if salt_by and n_salts > 1:
-        lt = lt.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(n_salts)))
+    within = Window.partitionBy("_range")
+    up, down = (within.orderBy(o).rowsBetween(Window.unboundedPreceding, 0) for o in (F.asc(on), F.desc(on)))
+    found = marks.select(on, "_range", "_asked", F.last("_r", ignorenulls=True).over(up).alias("_prev"),
+                         F.last("_r", ignorenulls=True).over(down).alias("_next")) \
+        .filter("_asked").join(around, "_range")
+    prev, nxt = F.coalesce("_prev", "_before"), F.coalesce("_next", "_after")
+    if look_ahead:
+        t = epoch_micros(on)
+        nearer = t - epoch_micros(prev[match_time]) <= epoch_micros(nxt[match_time]) - t
+        match = F.when(nxt.isNull() | nearer, prev).otherwise(nxt)
     else:
-        lt = lt.withColumn("_salt", F.lit(0))
-    r_salted = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))) \
-        if (salt_by and n_salts > 1) else r.withColumn("_salt", F.lit(0))
+        match = prev
+    return found.select(on, match.alias("_m")).select(on, *[f"_m.{c}" for c in (match_time, *payload)])
 
-    # Candidates from outside each bucket: last right row before it, first after it.
-    summary = r.groupBy("_bucket").agg(F.min_by("_r", "_ts").alias("_first"),
-                                       F.max_by("_r", "_ts").alias("_last"))
-    buckets = lt.select("_bucket").distinct().join(summary, "_bucket", "full")
-    up = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = buckets.select("_bucket",
-                           F.last("_last", ignorenulls=True).over(up).alias("_prev_seed"),
-                           F.last("_first", ignorenulls=True).over(down).alias("_next_seed"))
 
-    both = lt.withColumn("_side", F.lit(1)).unionByName(
-        r_salted.withColumn("_side", F.lit(0)), allowMissingColumns=True)
-    part = Window.partitionBy("_bucket", "_salt")
-    asc = part.orderBy("_ts", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    desc = part.orderBy(F.desc("_ts"), "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = both.select("*",
-                       F.last("_r", ignorenulls=True).over(asc).alias("_prev_in"),
-                       F.last("_r", ignorenulls=True).over(desc).alias("_next_in")) \
-        .filter(F.col("_side") == 1) \
-        .join(seeds, "_bucket", "left")
-    prev = F.coalesce("_prev_in", "_prev_seed")
-    nxt = F.coalesce("_next_in", "_next_seed")
-    t = epoch_micros("_ts")
-    d_prev = t - epoch_micros(prev[match_time])
-    d_next = epoch_micros(nxt[match_time]) - t
-    best = (F.when(nxt.isNull(), prev).when(prev.isNull(), nxt)
-            .when(d_prev <= d_next, prev).otherwise(nxt))
-    out = cand.withColumn("_m", best)
-    return out.select(*[F.col(c) for c in left_cols],
-                      F.col(f"_m.{match_time}").alias(match_time),
-                      *[F.col(f"_m.{c}").alias(c) for c in payload])
+def asof_nearest(left: DataFrame, right: DataFrame, on: str, payload: list[str], match_time: str,
+                 range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Left rows with the payload of the right row nearest in ``on``, without a distance limit.
+
+    ``right`` must have one row per ``on`` value.  ``match_time`` names the output column holding
+    the matched right row's time; NULL when ``right`` is empty or ``on`` is NULL.
+    """
+    matches = asof_matches(left, right, on, payload, match_time, range_rows=range_rows)
+    return left.join(matches, on, "left").select(*left.columns, match_time, *payload)

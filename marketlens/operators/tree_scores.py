@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators.models import saved_tokens
-from marketlens.sources.sinks import any_file
+from marketlens.sources.sinks import any_file, version_path
 
 FEATURES = list(config.FEATURES)
 
@@ -28,22 +28,27 @@ _LEAVES = "version int, token string, tests array<struct<feature: int, most: dou
 _MODEL_FOLDER = r"version=(\d+)/token=([^/]+)/stages/"
 
 
-def _saved(spark: SparkSession, model_root: str, part: str, schema: str, source: str) -> DataFrame:
-    """One part of every saved model with the model's version and token; unreadable files are skipped."""
-    pattern = os.path.join(model_root, "version=*", "token=*", "stages", part)
-    if not any_file(spark, pattern):
+def _saved(spark: SparkSession, model_root: str, versions: list[int], part: str, schema: str,
+           source: str) -> DataFrame:
+    """One part of every model saved in ``versions``, with the model's version and token.
+
+    Only files of these versions are listed and read. Unreadable ones are skipped.
+    """
+    patterns = [os.path.join(version_path(model_root, v), "token=*", "stages", part) for v in versions]
+    patterns = [p for p in patterns if any_file(spark, p)]
+    if not patterns:
         return spark.createDataFrame([], f"version int, token string, {schema}")
     path = F.col("_metadata.file_path")
     # Paths are percent-encoded, but a plus sign in them stands for itself.
     token = F.url_decode(F.replace(F.regexp_extract(path, _MODEL_FOLDER, 2), F.lit("+"), F.lit("%2B")))
-    rows = spark.read.format(source).schema(schema).option("ignoreCorruptFiles", "true").load(pattern)
+    rows = spark.read.format(source).schema(schema).option("ignoreCorruptFiles", "true").load(patterns)
     return rows.select(F.regexp_extract(path, _MODEL_FOLDER, 1).cast("int").alias("version"),
                        token.alias("token"), "*")
 
 
-def feature_orders(spark: SparkSession, model_root: str) -> DataFrame:
+def feature_orders(spark: SparkSession, model_root: str, versions: list[int]) -> DataFrame:
     """(version, token, features): the feature order that each saved model was trained with."""
-    saved = _saved(spark, model_root, "0_*/metadata", _ORDER, "json")
+    saved = _saved(spark, model_root, versions, "0_*/metadata", _ORDER, "json")
     return saved.select("version", "token", F.col("paramMap.inputCols").alias("features")) \
         .filter(F.col("features").isNotNull())
 
@@ -70,17 +75,17 @@ def _leaves_of_model(nodes: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(leaves, columns=["version", "token", "tests", "value"])
 
 
-def model_leaves(spark: SparkSession, model_root: str) -> DataFrame:
-    """Every leaf of every readable saved model: the tests that lead to it and its weighted value."""
+def model_leaves(spark: SparkSession, model_root: str, versions: list[int]) -> DataFrame:
+    """Every leaf of every readable model saved in ``versions``: the tests that lead to it and its weighted value."""
     model = ["version", "token"]
-    nodes = _saved(spark, model_root, "1_*/data", _NODES, "parquet").select(
+    nodes = _saved(spark, model_root, versions, "1_*/data", _NODES, "parquet").select(
         *model, F.col("treeID").alias("tree"), "nodeData.id", "nodeData.prediction",
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("most"))
-    weights = _saved(spark, model_root, "1_*/treesMetadata", _WEIGHTS, "parquet").groupBy(*model).agg(
+    weights = _saved(spark, model_root, versions, "1_*/treesMetadata", _WEIGHTS, "parquet").groupBy(*model).agg(
         F.collect_list(F.struct(F.col("_1").alias("tree"), F.col("_3").alias("weight"))).alias("weights"))
-    whole = nodes.join(weights, model).join(feature_orders(spark, model_root), model)
+    whole = nodes.join(weights, model).join(feature_orders(spark, model_root, versions), model)
     return whole.groupBy(*model).applyInPandas(_leaves_of_model, _LEAVES)
 
 
@@ -100,8 +105,8 @@ def score_versions(features: DataFrame, model_root: str, versions: list[int]) ->
     values = F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in FEATURES])
     rows = features.select("token", "ts", "close", values.alias("_values"),
                            F.explode(F.array(*[F.lit(v) for v in versions]).cast("array<int>")).alias("version"))
-    leaves = model_leaves(spark, model_root).filter(F.col("version").isin(versions)) \
-        .select(F.col("version").alias("_version"), F.col("token").alias("_token"), "tests", "value")
+    leaves = model_leaves(spark, model_root, versions).select(
+        F.col("version").alias("_version"), F.col("token").alias("_token"), "tests", "value")
     reached = rows.join(leaves, (F.col("version") == F.col("_version")) & (F.col("token") == F.col("_token"))
                         & ~F.exists("_values", lambda x: x.isNull()) & _reaches(F.col("_values"), F.col("tests")),
                         "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import config
 from marketlens.operators import indicators as ind
-from marketlens.operators.asof import asof_nearest
+from marketlens.operators.asof import asof_matches
 from marketlens.operators.bars import clean_bars
 from marketlens.operators.blocks import (BLOCK, DEFAULT_BLOCK_ROWS, DEFAULT_BUCKET_SECONDS, OWN, ROW,
                                          block_window, number_rows, owned, with_blocks)
@@ -59,12 +59,16 @@ def anchor_volatility(clean: DataFrame, anchor: str = config.ANCHOR_TOKEN,
     return owned(v).select("ts", "anchor_vol_1", "anchor_vol_3")
 
 
-def with_anchor(clean: DataFrame, anchor_vol: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                salts: int = 4) -> DataFrame:
-    """Each bar with the anchor volatility at the nearest anchor time (itself for the anchor)."""
-    return asof_nearest(clean, anchor_vol, on="ts", payload=["anchor_vol_1", "anchor_vol_3"],
-                        match_time="anchor_ts", salt_by=["token"], salts=salts,
-                        bucket_seconds=bucket_seconds)
+def with_anchor(bars: DataFrame, anchor_vol: DataFrame, times: DataFrame | None = None,
+                look_ahead: bool = True) -> DataFrame:
+    """Each bar with the anchor volatility at the nearest anchor time (itself for the anchor).
+
+    Without ``look_ahead``, at the newest anchor time that isn't later than the bar.  ``times``
+    may give the bars' times where these are cheaper to read than ``bars``.
+    """
+    matches = asof_matches(bars if times is None else times, anchor_vol, on="ts",
+                           payload=["anchor_vol_1", "anchor_vol_3"], match_time="anchor_ts", look_ahead=look_ahead)
+    return bars.join(matches, "ts", "left")
 
 
 def numbered_series(series: DataFrame, bucket_seconds: int, again: bool = True) -> DataFrame:
@@ -104,9 +108,11 @@ def indicator_frame(series: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
 
 def feature_frame(history: DataFrame, params: DataFrame | None = None, label: bool = False,
                   block_rows: int = DEFAULT_BLOCK_ROWS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  check_anchor: bool = True) -> DataFrame:
+                  check_anchor: bool = True, look_ahead: bool = True) -> DataFrame:
     """Every clean bar of every token with all indicators, anchor values and (optionally) label.
 
+    Without ``look_ahead`` no feature of a bar depends on later bars, the anchor's included.
+
     Keeps the block columns; use ``owned`` to get one row per bar.  The numbered clean
     bars are written once to the checkpoint folder: the anchor series, both sides of the
     as-of join and the row blocks all read them, so the deduplicating shuffle of the
@@ -116,7 +122,7 @@ def feature_frame(history: DataFrame, params: DataFrame | None = None, label: bo
     if check_anchor:
         require_anchor(clean)
     av = anchor_volatility(clean, block_rows=block_rows, bucket_seconds=bucket_seconds)
-    series = with_anchor(ind.with_ema(clean, block_rows=block_rows), av, bucket_seconds=bucket_seconds)
+    series = with_anchor(ind.with_ema(clean, block_rows=block_rows), av, times=clean, look_ahead=look_ahead)
     if label:
         series = with_settings(series, params).withColumnRenamed("label_move", "move") \
             .drop("listed", "min_probability", "take_profit", "stop_loss")
@@ -139,30 +145,50 @@ def training_set(history: DataFrame, params: DataFrame, block_rows: int = DEFAUL
     return out.select("token", "ts", "close", *FEATURES, "label")
 
 
-def filled_features(history: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Unlagged features of every bar, forward-filled then back-filled within each token.
+def _filled(frame: DataFrame, back: bool = True, carry: list[str] | None = None) -> DataFrame:
+    """The features of a frame's own rows, forward-filled, and with ``back`` then back-filled.
 
     Forward fill runs within each block, then takes a carry from earlier blocks (a
     running scan over the small per-block summary); back fill uses each token's first
     non-NULL value.
     """
-    f = feature_frame(history, block_rows=block_rows, bucket_seconds=bucket_seconds)
-    rows = f.filter(F.col(OWN)).select("token", BLOCK, ROW, "ts", "close", *FEATURES)
+    rows = frame.filter(F.col(OWN)).select("token", BLOCK, ROW, "ts", "close", *(carry or []), *FEATURES)
     within = Window.partitionBy("token", BLOCK).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
-    ff = rows.select("token", BLOCK, ROW, "ts", "close",
+    ff = rows.select("token", BLOCK, ROW, "ts", "close", *(carry or []),
                      *[F.last(c, ignorenulls=True).over(within).alias(c) for c in FEATURES])
     last_nn = rows.groupBy("token", BLOCK).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(ROW))).alias(c) for c in FEATURES])
     earlier = Window.partitionBy("token").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_nn.select("token", BLOCK, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_c_{c}")
-                                            for c in FEATURES])
-    first_nn = rows.groupBy("token").agg(
-        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(ROW))).alias(f"_b_{c}") for c in FEATURES])
-    j = ff.join(carry, ["token", BLOCK], "left").join(first_nn, "token", "left")
-    return j.select("token", "ts", "close",
-                    *[F.coalesce(F.col(c), F.col(f"_c_{c}"), F.col(f"_b_{c}")).cast(
-                        "int" if c == "trend" else "double").alias(c) for c in FEATURES])
+    before = last_nn.select("token", BLOCK, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_c_{c}")
+                                             for c in FEATURES])
+    j, sources = ff.join(before, ["token", BLOCK], "left"), ["", "_c_"]
+    if back:
+        j = j.join(rows.groupBy("token").agg(
+            *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(ROW))).alias(f"_b_{c}") for c in FEATURES]),
+            "token", "left")
+        sources.append("_b_")
+    return j.select("token", "ts", "close", *(carry or []),
+                    *[F.coalesce(*[F.col(s + c) for s in sources]).cast("int" if c == "trend" else "double").alias(c)
+                      for c in FEATURES])
+
+
+def filled_features(history: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Unlagged features of every bar, forward-filled then back-filled within each token."""
+    return _filled(feature_frame(history, block_rows=block_rows, bucket_seconds=bucket_seconds))
+
+
+def features_known_then(history: DataFrame, params: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """For every bar the features that ``inference_set`` gave when it was the newest, and its label.
+
+    Only bars up to its own time count, so later bars change nothing but the label, which is NULL
+    as long as the outcome is unknown.
+    """
+    f = feature_frame(history, params, label=True, block_rows=block_rows, bucket_seconds=bucket_seconds,
+                      check_anchor=False, look_ahead=False)
+    settled = F.lead("close", config.LABEL_HORIZON).over(block_window()).isNotNull()
+    return _filled(f.withColumn("label", F.when(settled, F.col("label"))), back=False, carry=["label"])
 
 
 def inference_set(history: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,

@@ -55,8 +55,8 @@ def train_models(spark: SparkSession, training: DataFrame, model_root: str, work
 def model_status(spark: SparkSession, tokens: DataFrame, model_root: str) -> DataFrame:
     """Ready or Missing per token, with the feature order its model (or the default) uses."""
     newest = M.latest_version(spark, model_root)
-    saved = feature_orders(spark, model_root).filter(F.col("version") == F.lit(newest)) \
-        .select("token", F.col("features").alias("_features"))
+    saved = feature_orders(spark, model_root, [] if newest is None else [newest]).select(
+        "token", F.col("features").alias("_features"))
     default = F.array(*[F.lit(c) for c in FEATURES])
     j = tokens.select("token").distinct().join(saved, "token", "left")
     return j.select("token",

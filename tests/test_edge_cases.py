@@ -131,9 +131,9 @@ def test_nearest_asof_example(spark):
                                   "ts timestamp_ntz, v double")
     left = spark.createDataFrame([("A", T0 + dt.timedelta(seconds=s)) for s in (0, 15, 16, 99)],
                                  "token string, ts timestamp_ntz")
-    for salts, bucket in ((1, 86400), (4, 5)):
-        out = asof_nearest(left, right, on="ts", payload=["v"], match_time="m", salt_by=["token"],
-                           salts=salts, bucket_seconds=bucket).orderBy("ts").collect()
+    for range_rows in (1, 2, 100):
+        out = asof_nearest(left, right, on="ts", payload=["v"], match_time="m",
+                           range_rows=range_rows).orderBy("ts").collect()
         assert [r.v for r in out] == [10.0, 10.0, 20.0, 20.0]
 
 
