@@ -20,32 +20,41 @@ from marketlens.llm.sharding import assign_shards
 from marketlens.sources.tables import read_table
 
 
-#: Tells apart all rows of a stage's input.
-ROW_KEY = "_row_key"
+#: Marks the column that tells apart all rows of a stage's input, whatever its name.
+_MARK = {"corpus_pipeline": "row key"}
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``ROW_KEY``, which is stored because a second run of a plan may number anew."""
-    if ROW_KEY in docs.columns:
-        return docs
-    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for each row, and that column's name.
+
+    The numbers are stored, because a second run of a plan may number anew. Later stages find them
+    by their mark. The name is one that the documents don't use.
+    """
+    for field in docs.schema:
+        if field.metadata == _MARK:
+            return docs, field.name
+    key, taken = "_row_key", {c.lower() for c in docs.columns}
+    while key in taken:
+        key = f"_{key}"
+    numbered = docs.select("*", F.monotonically_increasing_id().alias(key, metadata=_MARK))
+    return stored(numbered, "keyed-rows"), key
 
 
-def _by_key(docs: DataFrame) -> DataFrame:
+def _by_key(docs: DataFrame, key: str) -> DataFrame:
     """Keyed ``docs`` whose doc_id is the row's key, for operators that return it."""
-    return docs.withColumn("doc_id", F.col(ROW_KEY))
+    return docs.withColumn("doc_id", F.col(key))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     """Keyed ``docs`` but for the rows whose keys ``rejected`` holds as doc_id."""
-    keys = stored(rejected.select(F.col("doc_id").alias(ROW_KEY)), "rejected")
-    return docs.join(keys, ROW_KEY, "left_anti").select(docs.columns)
+    keys = stored(rejected.select(F.col("doc_id").alias(key)), "rejected")
+    return docs.join(keys, key, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, given their host's record."""
-    docs = _keyed(docs)
-    return _without(docs, judge(_by_key(docs)).filter(~F.col("kept")))
+    docs, key = _keyed(docs)
+    return _without(docs, key, judge(_by_key(docs, key)).filter(~F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,23 +63,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Of rows that share that doc_id one stays. Rows without a doc_id come last in their group.
     Different texts under one doc_id are different documents.
     """
-    docs = _keyed(docs)
-    found = near_duplicates(_by_key(docs), shingle=5, percent=80)
+    docs, key = _keyed(docs)
+    found = near_duplicates(_by_key(docs, key), shingle=5, percent=80)
     copies = stored(found.filter("doc_id <> component_id").select("doc_id", "component_id"), "near-copies")
     firsts = copies.select(F.col("component_id").alias("doc_id")).distinct()
     members = copies.unionByName(firsts.withColumn("component_id", F.col("doc_id")))
-    ids = docs.select(F.col(ROW_KEY).alias("doc_id"), F.col("doc_id").alias("id"))
+    ids = docs.select(F.col(key).alias("doc_id"), F.col("doc_id").alias("id"))
     named = stored(members.join(ids, "doc_id"), "near-members")
     kept = named.groupBy("component_id").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("kept"))
-    return _without(docs, named.join(kept, "component_id").filter("doc_id <> kept"))
+    return _without(docs, key, named.join(kept, "component_id").filter("doc_id <> kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold any passage of a benchmark item."""
-    docs = _keyed(docs)
-    found = find_passages(_by_key(docs), read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.filter(F.size("hits") > 0))
+    docs, key = _keyed(docs)
+    found = find_passages(_by_key(docs, key), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, key, found.filter(F.size("hits") > 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -78,11 +87,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Texts stay whole: of a copy that the mix takes in part, more than half must be taken.
     """
-    docs = _keyed(docs)
-    _, draws = mix(docs, row=F.col(ROW_KEY))
-    copies = draws.filter(2 * F.col("words") > F.col("size")).select(F.col("row").alias(ROW_KEY))
+    docs, key = _keyed(docs)
+    _, draws = mix(docs, row=F.col(key))
+    copies = draws.filter(2 * F.col("words") > F.col("size")).select(F.col("row").alias(key))
     # The copies grow with the corpus, so they are never broadcast.
-    return docs.join(stored(copies, "mixed-copies").hint("merge"), ROW_KEY).select(docs.columns).drop(ROW_KEY)
+    return docs.join(stored(copies, "mixed-copies").hint("merge"), key).select(docs.columns).drop(key)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -553,12 +553,13 @@ def _stream_dirs(spark, name):
 
 
 def stream_tick_bars(spark, tables_dir):
-    """Flat bars of arriving ticks, appended once per tick id through the file sink."""
+    """Flat bars of arriving ticks, appended once per tick id."""
     from marketlens.streaming.bars import stream_tick_bars as run
+    from marketlens.streaming.bars import tick_bars
 
     ws, ckpt = _stream_dirs(spark, "stream_tick_bars")
     store = run(spark, tables_dir, os.path.join(ws, "bar_store"), ckpt, glob="ticks.parquet")
-    return spark.read.parquet(store).select(*BR.BAR_COLUMNS, "tick_id")
+    return tick_bars(spark, store).select(*BR.BAR_COLUMNS, "tick_id")
 
 
 def _stream_bars(spark, tables_dir, name, seconds):

@@ -22,12 +22,17 @@ _BODY = T.ArrayType(T.StructType([
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``_doc``, the body's fields, and ``_is_json``: the body is one JSON value and no more.
 
-    The parser stops after a first value. Within brackets it has to read to the end.
+    The parser stops after a first value. In an array that ends with the body's own hash it has to
+    read to the end, and a body can't close that array early without losing the hash.
     """
-    listed = F.concat(F.lit("["), "body", F.lit("]"))
+    mark = F.xxhash64("body").cast("string")
+    listed = F.concat(F.lit("["), "body", F.lit(","), mark, F.lit("]"))
+    strict = {"allowSingleQuotes": "false"}
+    values = F.from_json(listed, "array<string>", strict)
     return responses.withColumn(
-        "_is_json", F.coalesce(F.size(F.from_json(listed, "array<string>")) == 1, F.lit(False))
-    ).withColumn("_doc", F.when(F.col("_is_json"), F.get(F.from_json(listed, _BODY), F.lit(0))))
+        "_is_json", F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == mark), F.lit(False))
+    ).withColumn("_doc", F.when(F.col("_is_json"), F.get(F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), _BODY, strict), F.lit(0))))
 
 
 def parse_article_responses(responses: DataFrame) -> DataFrame:

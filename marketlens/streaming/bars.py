@@ -1,8 +1,8 @@
 """Live bar streams from arriving ticks.
 
-- ``stream_tick_bars``: one flat bar per distinct tick, appended through the file sink.
-  Redelivered copies are dropped by a dedup whose state is bounded by a watermark on
-  the arrival time.
+- ``stream_tick_bars``: one flat bar per distinct tick.  Each micro-batch looks its tick ids
+  up in the store, however long ago they were recorded.  The store is split by id range, so
+  a batch reads only the ids near its own.
 - ``stream_ohlcv_bars``: OHLCV bars by event time.  Each micro-batch writes partial bars
   (first and last tick keys, high, low, volume, count) under its batch id; the bar
   store combines partials into a new version after each run, so an hour may be updated
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.parsing import as_event_time, token_of, truncate_ntz
+from marketlens.operators.bars import ticks_to_flat_bars
 from marketlens.sources import sinks
-from marketlens.streaming.common import BATCH, dropped_by_watermark, file_stream, run_available, write_batch
+from marketlens.streaming.common import (BATCH, dropped_by_watermark, file_stream, read_batches, run_available,
+                                        write_batch)
 
 FLAT_COLUMNS = ("token", "ts", "open", "high", "low", "close", "volume", "tick_id")
 
@@ -28,15 +30,30 @@ def _usable(ticks: DataFrame) -> DataFrame:
     return ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")).withColumn("token", token_of("ticker"))
 
 
+FLAT_DDL = ("token string, ts timestamp_ntz, open double, high double, low double, close double, "
+            "volume double, tick_id bigint")
+#: Tick ids in one range of the store.
+IDS_PER_RANGE = 10_000_000
+
+
+def tick_bars(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The stored flat bars, or those of micro-batches before ``before``."""
+    return read_batches(spark, store, FLAT_DDL + ", id_range bigint", before)
+
+
 def stream_tick_bars(spark: SparkSession, source: str, store: str, checkpoint: str, glob: str | None = None,
-                     redelivery_window: str = "1 hour", max_files_per_trigger: int | None = None) -> str:
+                     max_files_per_trigger: int | None = None) -> str:
     """Append a flat bar per distinct tick to ``store`` (Parquet); returns the store path."""
     ticks = file_stream(spark, source, schemas.TICKS, glob, max_files_per_trigger)
-    deduped = _usable(ticks).withWatermark("received_at", redelivery_window) \
-        .dropDuplicatesWithinWatermark(["tick_id"])
-    flat = deduped.select("token", "ts", *[F.col("price").alias(c) for c in ("open", "high", "low", "close")],
-                          F.lit(0.0).alias("volume"), "tick_id")
-    run_available(flat.writeStream.format("parquet").option("path", store).outputMode("append"), checkpoint)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        id_range = F.floor(F.col("tick_id") / F.lit(IDS_PER_RANGE))
+        ranges = [r[0] for r in batch.select(id_range).distinct().collect()]
+        recorded = tick_bars(spark, store, batch_id).filter(F.col("id_range").isin(ranges)).select("tick_id")
+        new = ticks_to_flat_bars(batch).join(recorded, "tick_id", "left_anti")
+        write_batch(new.select(*FLAT_COLUMNS, id_range.alias("id_range")), store, batch_id, partition_by=["id_range"])
+
+    run_available(ticks.writeStream.foreachBatch(each), checkpoint)
     return store
 
 

@@ -22,12 +22,14 @@ def _responses(spark, bodies):
 def test_whole_bodies_and_single_elements(spark):
     # Made-up response bodies.
     df = _responses(spark, ['{"articles":[{"title":"a"}]} garbage', '{"articles":["z",{"title":"b"}]}',
-                            '{"status":"error"}', '{"articles":[', None, '{"articles":[]},{"articles":[]}'])
+                            '{"status":"error"}', '{"articles":[', None, '{"articles":[]},{"articles":[]}',
+                            "{'articles':[{'title':'a'}]}", '{"articles":[{"title":"a"}]}] garbage',
+                            '{"articles":[]}, 7] garbage', ""])
     rows = articles.parse_article_responses(df).orderBy("response_id", "position").collect()
     assert [(r.response_id, r.position, r.title) for r in rows] == [(1, 0, None), (1, 1, "b")]
     reasons = {r.response_id: (r.reason, r.status) for r in articles.article_parse_rejects(df).collect()}
     assert reasons == {0: ("bad_json", None), 2: ("no_articles", "error"), 3: ("bad_json", None),
-                       4: ("null_body", None), 5: ("bad_json", None)}
+                       4: ("null_body", None), **{i: ("bad_json", None) for i in range(5, 10)}}
 
 
 def test_a_line_end_is_not_part_of_a_time(spark):

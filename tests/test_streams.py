@@ -5,6 +5,7 @@ All ticks and signals here are made up for the test.
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import bars as BR
 from marketlens.operators import signals as SG
-from marketlens.streaming.bars import stream_ohlcv_bars, stream_tick_bars
+from marketlens.streaming.bars import IDS_PER_RANGE, stream_ohlcv_bars, stream_tick_bars
 from marketlens.streaming.signals import latest_board, stream_signal_board
 
 T0 = dt.datetime(2024, 3, 1, 10, 0)
@@ -62,6 +63,35 @@ def test_tick_bars_dedup_across_batches_and_restart(spark, tmp_path):
     assert (row.token, row.open, row.high, row.low, row.close, row.volume) == ("BTC", 103.0, 103.0, 103.0, 103.0, 0.0)
 
 
+def test_a_tick_delivered_again_days_later_is_appended_once(spark, tmp_path):
+    src = landing(tmp_path, "ticks")
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    far = 3 * IDS_PER_RANGE
+    land(spark, src, "a", [tick(1, "BTC-USD", 0, 5.0), tick(far, "BTC-USD", 1, 6.0)], schemas.TICKS)
+    land(spark, src, "b", [tick(2, "BTC-USD", 9000, 7.0)], schemas.TICKS)
+    stream_tick_bars(spark, src, store, ckpt, max_files_per_trigger=1)
+    # An old tick comes late for the first time, between two that are known.
+    again = [tick(1, "BTC-USD", 0, 5.0), tick(3, "BTC-USD", -9000, 4.0), tick(far, "BTC-USD", 1, 6.0)]
+    land(spark, src, "c", again, schemas.TICKS)
+    stream_tick_bars(spark, src, store, ckpt)
+    assert sorted(r.tick_id for r in spark.read.parquet(store).collect()) == [1, 2, 3, far]
+
+
+def test_a_stream_stopped_before_its_commit_writes_no_batch_twice(spark, tmp_path):
+    src = landing(tmp_path, "ticks")
+    store, ckpt = str(tmp_path / "store"), tmp_path / "ckpt"
+    for name, ids in (("a", (1, 2)), ("b", (2, 3))):
+        land(spark, src, name, [tick(i, "BTC-USD", i, 5.0) for i in ids], schemas.TICKS)
+        stream_tick_bars(spark, src, store, str(ckpt))
+    # The state that a stop between the write and the commit of the last batch leaves behind.
+    stopped = tmp_path / "stopped"
+    shutil.copytree(ckpt, stopped, ignore=lambda folder, names: [
+        n for n in names if os.path.basename(folder) == "commits" and n.strip(".").startswith("1")])
+    land(spark, src, "c", [tick(3, "BTC-USD", 3, 5.0), tick(4, "BTC-USD", 4, 5.0)], schemas.TICKS)
+    stream_tick_bars(spark, src, store, str(stopped))
+    assert sorted(r.tick_id for r in spark.read.parquet(store).collect()) == [1, 2, 3, 4]
+
+
 def test_hourly_stream_matches_batch_and_drops_late(spark, tmp_path):
     src = landing(tmp_path, "ticks")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
