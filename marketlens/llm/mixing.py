@@ -85,8 +85,21 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     ).select("source_no", "block", "shard")
 
 
-def mix(docs: DataFrame, shards: int = 8, seed: int = 0,
-        row: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def _long_ones_last(rows: DataFrame, quota: Column) -> tuple[DataFrame, Column]:
+    """Part each source's rows longer than its quota from the others, and put them behind these.
+
+    Returns the rows with their ``part`` and how many words of the source come before it.
+    """
+    part = 2 * F.col("source_no") + (F.col("size") > quota).cast("int")
+    shorter = rows.groupBy(F.col("source_no").alias("_of")).agg(
+        F.coalesce(F.sum(F.when(F.col("size") <= quota, F.col("size"))), F.lit(0)).alias("_shorter"))
+    parted = rows.withColumn("part", part).join(
+        broadcast_if_small(shorter, BROADCAST_SOURCES), F.col("source_no") == F.col("_of"))
+    return parted, F.when(F.col("size") > quota, F.col("_shorter")).otherwise(F.lit(0))
+
+
+def mix(docs: DataFrame, shards: int = 8, seed: int = 0, row: Column | None = None,
+        whole: bool = False) -> tuple[DataFrame, DataFrame]:
     """Mix all of ``docs`` by ``source_targets``; returns (rows, draws).
 
     rows: one for each row of ``docs``, with row, doc_id, size in words, source_size, target.
@@ -95,6 +108,10 @@ def mix(docs: DataFrame, shards: int = 8, seed: int = 0,
     gives only its first words, so that the quota is met exactly; all others are whole.
     A null text has no words and is never drawn. The same rows and seed give the same mix.
     ``row`` is a unique number of each row, by which draws can be joined back to ``docs``.
+
+    With ``whole`` no copy is cut: one that reaches over its source's quota is taken as a whole if
+    more than half of it fits, or if the source would have nothing else. Documents longer than the quota are
+    taken last, so that they don't keep shorter ones out.
     """
     sized = stored(docs.select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
@@ -110,15 +127,21 @@ def mix(docs: DataFrame, shards: int = 8, seed: int = 0,
     dealt = broadcast_if_small(stored(deal_blocks(quotas, shards, seed), "mix-blocks"),
                                BLOCKS + BROADCAST_SOURCES)
 
+    worded, group, shift = rows.filter("size > 0"), "source_no", F.lit(0)
+    if whole:
+        (worded, shift), group = _long_ones_last(worded, quota), "part"
     streamed = with_preceding_total(
-        rows.filter("size > 0"), "source_no", ["doc_id", "size"], F.col("size"),
-        F.col("n_docs") / ROWS_PER_CELL + 1)
+        worded, group, ["doc_id", "size"], F.col("size"), F.col("n_docs") / ROWS_PER_CELL + 1
+    ).withColumn("before", F.col("before") + shift)
     copies = streamed.withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))
     ).withColumn("start", F.col("copy") * F.col("source_size") + F.col("before"))
+    taken = copies.withColumn("words", F.least(F.col("size"), quota - F.col("start"))).filter("words > 0")
+    if whole:
+        taken = taken.filter((2 * F.col("words") > F.col("size")) | (F.col("start") == 0)).withColumn(
+            "words", F.col("size"))
     draws = (
-        copies.withColumn("words", F.least(F.col("size"), quota - F.col("start")))
-        .filter("words > 0")
+        taken
         .withColumn("block", F.floor(F.col("start") / block_words).cast("int"))
         .join(dealt, ["source_no", "block"])
         .select("row", "doc_id", "copy", "size", "words", "shard",

@@ -60,17 +60,18 @@ def minimax_cuts(atoms: DataFrame, shards: int) -> list[int]:
     return list(row.select(_filled(F.col("atoms"), F.lit(capacity))).first()[0] or [])
 
 
-def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8, with_documents: bool = False) -> DataFrame:
     """Give every row of ``docs`` its shard (from 0) and its slot there (gapless from 0).
 
     Returns doc_id, size (UTF-8 bytes plus one), text_crc32, shard and slot. A null text
     counts as empty and goes where empty texts go. Equal texts share a shard, so a text with
     very many copies can make its shard larger than the others. Repeated rows get a slot
-    each. No rows give no rows.
+    each. No rows give no rows. ``with_documents`` adds each row of ``docs`` as the struct ``document``.
     """
     text = F.coalesce("text", F.lit(""))
+    carried = [F.struct("*").alias("document")] if with_documents else []
     rows = stored(docs.select(
-        "doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
+        "doc_id", *carried, (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32")), "shard-sizes")
     atom = F.shiftright("text_crc32", 32 - ATOM_BITS)
     atoms = rows.groupBy(atom.alias("atom")).agg(F.sum("size").alias("size"))
