@@ -85,18 +85,18 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and drop documents so that every source has its target share of words.
 
-    Texts stay whole: of a copy that the mix takes in part, more than half must be taken.
+    Texts stay whole.
     """
     docs, key = _keyed(docs)
-    _, draws = mix(docs, row=F.col(key))
-    copies = draws.filter(2 * F.col("words") > F.col("size")).select(F.col("row").alias(key))
+    _, draws = mix(docs, row=F.col(key), whole=True)
+    copies = draws.select(F.col("row").alias(key))
     # The copies grow with the corpus, so they are never broadcast.
     return docs.join(stored(copies, "mixed-copies").hint("merge"), key).select(docs.columns).drop(key)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document in one of eight shards of near equal bytes."""
-    return assign_shards(docs, shards=8)
+    """Place every document, with all its columns, in one of eight shards of near equal bytes."""
+    return assign_shards(docs, shards=8, with_documents=True)
 
 
 STAGES = [
@@ -114,3 +114,26 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, tables_dir)
+
+
+def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each training shard holds of each source, to see before training whether shards are alike.
+
+    Returns shard, source, documents, n_bytes, shard_share (of the shard's bytes) and corpus_share (of
+    all bytes). Shards are alike where the two shares agree.
+    """
+    return manifest(stored(run(spark, tables_dir), "shards"))
+
+
+def manifest(sharded: DataFrame) -> DataFrame:
+    """``shard_manifest`` of documents that ``shard`` has placed."""
+    held = sharded.groupBy("shard", F.col("document.source").alias("source")).agg(
+        F.count("*").alias("documents"), F.sum(F.col("size") - 1).alias("n_bytes"))
+    held = stored(held, "shard-sources")
+    shards = held.groupBy("shard").agg(F.sum("n_bytes").alias("_in_shard"))
+    sources = held.groupBy(F.col("source").alias("_source")).agg(F.sum("n_bytes").alias("_of_source"))
+    total = held.agg(F.sum("n_bytes")).first()[0]
+    return held.join(shards, "shard").join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "shard", "source", "documents", "n_bytes",
+        F.try_divide(F.col("n_bytes").cast("double"), "_in_shard").alias("shard_share"),
+        F.try_divide(F.col("_of_source").cast("double"), F.lit(total)).alias("corpus_share"))
