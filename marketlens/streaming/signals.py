@@ -96,8 +96,8 @@ def stream_signal_scan(spark: SparkSession, source: str, history: DataFrame, par
     ticks = file_stream(spark, source, schemas.TICKS, glob, max_files_per_trigger)
     if build_store is None:
         build_store = with_flat_bars
-        ticks = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price")) \
-            .withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["tick_id"])
+        # A redelivered tick makes the same bar again, and the store keeps one bar for each time.
+        ticks = ticks.filter(F.col("price").isNotNull() & ~F.isnan("price"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, ticks_path, batch_id)
