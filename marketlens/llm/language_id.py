@@ -1,13 +1,14 @@
 """Tell the language of texts in two steps: the family first, then the language in it.
 
 Texts become normalised counts of hashed byte trigrams. One set of linear support vector
-machines separates the language families. Within each family another set, one machine for
-each language against its relatives, separates those that look alike.
+machines separates the language families. Within each family there is a machine for every
+two languages, which tells just these apart, and the language that wins most of them is taken.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,45 @@ def fit_machines(x: np.ndarray, labels: np.ndarray, rounds: int = 200) -> tuple[
     return names, weights
 
 
+class Relatives:
+    """The languages of one family, with a machine for every two of them."""
+
+    def __init__(self, x: np.ndarray, languages: np.ndarray):
+        self.names = sorted(set(languages.tolist()))
+        self.pairs = list(combinations(range(len(self.names)), 2))
+        columns = []
+        for a, b in self.pairs:
+            either = (languages == self.names[a]) | (languages == self.names[b])
+            columns.append(fit_machines(x[either], languages[either])[1][:, 0])
+        self.weights = np.stack(columns, axis=1) if columns else None
+
+    def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The language that wins most duels of each row, and its mean confidence in them.
+
+        Among languages with equally many wins, the more confident one is taken.
+        """
+        if self.weights is None:
+            return np.full(len(x), self.names[0], object), np.ones(len(x))
+        margins = x @ self.weights[:-1] + self.weights[-1]
+        likely = 1 / (1 + np.exp(-8 * np.clip(margins, -50, 50)))
+        wins, trust = np.zeros((2, len(x), len(self.names)))
+        for k, (a, b) in enumerate(self.pairs):
+            wins[:, a] += margins[:, k] >= 0
+            wins[:, b] += margins[:, k] < 0
+            trust[:, a] += likely[:, k]
+            trust[:, b] += 1 - likely[:, k]
+        trust /= len(self.names) - 1
+        best = (wins + trust / 2).argmax(axis=1)
+        return np.array(self.names, object)[best], trust[np.arange(len(x)), best]
+
+
 class LanguageModel:
     """Machines for the families, and for the languages of every family with several."""
 
     def __init__(self, x: np.ndarray, languages: np.ndarray):
         families = np.array([family_of(v) for v in languages.tolist()])
         self.families, self.family_weights = fit_machines(x, families)
-        self.members = {f: fit_machines(x[families == f], languages[families == f]) for f in self.families}
+        self.members = {f: Relatives(x[families == f], languages[families == f]) for f in self.families}
 
     @staticmethod
     def _best(x: np.ndarray, names: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +126,10 @@ class LanguageModel:
         """The language of each row, and the two steps' confidence multiplied."""
         found, score = self._best(x, self.families, self.family_weights)
         language = found.copy()
-        for family, machines in self.members.items():
+        for family, relatives in self.members.items():
             rows = np.flatnonzero(found == family)
             if len(rows):
-                language[rows], within = self._best(x[rows], *machines)
+                language[rows], within = relatives.predict(x[rows])
                 score[rows] *= within
         return language, score
 

@@ -151,8 +151,16 @@ def mix(docs: DataFrame, shards: int = 8, seed: int = 0, row: Column | None = No
 
 
 def taken_words(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
-    """How many words of each row of ``docs`` the mix takes, repeats counted."""
+    """How many words of each row of ``docs`` every shard of the mix takes, repeats counted.
+
+    Returns doc_id, size, source_size, target, taken (by all shards) and shard_words, an array
+    with the words that each shard takes.
+    """
     rows, draws = mix(docs, shards, seed)
-    taken = draws.groupBy("row").agg(F.sum("words").alias("taken"))
-    return rows.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    none = F.lit(0).cast("long")
+    by_shard = draws.groupBy("row").agg(F.array(*(
+        F.sum(F.when(F.col("shard") == k, F.col("words")).otherwise(none)) for k in range(shards))).alias("drawn"))
+    drawn = F.coalesce("drawn", F.array_repeat(none, shards))
+    return rows.join(by_shard, "row", "left").select(
+        "doc_id", "size", "source_size", "target",
+        F.aggregate(drawn, none, lambda a, b: a + b).alias("taken"), drawn.alias("shard_words"))

@@ -40,6 +40,9 @@ LABELERS = ("format", "checksum", "gazetteer", "context", "edges")
 EM_ROUNDS = 12
 #: Characters before a span in which words count as context.
 CONTEXT = 24
+#: Spans of this many times four characters and more count as equally long, so that lengths
+#: have few values.
+LONGEST = 16
 #: Matches whose offsets are summed up together; bounds the copying of growing arrays.
 MATCH_GROUP = 256
 _SPAN = "array<struct<start:int,end:int,value:string,near:string,next:string>>"
@@ -150,7 +153,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             _vote(s["near"].rlike(CUES), s["near"].rlike(COUNTER_CUES)).alias("context"),
             _vote(~joined, F.lit(True)).alias("edges"),
             F.array(
-                F.concat(F.lit("length "), kind, F.lit(" "), F.floor((s["end"] - s["start"]) / 4)),
+                F.concat(F.lit("length "), kind, F.lit(" "),
+                         F.least(F.floor((s["end"] - s["start"]) / 4), F.lit(LONGEST))),
                 F.concat(F.lit("separators "), kind, F.lit(" "),
                          F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(6))),
                 F.concat(F.lit("start "), kind, F.lit(" "), F.regexp_replace(F.substring(value, 1, 1), "[A-Za-z]", "a")),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,8 +19,10 @@ from marketlens.llm.arrow_text import pieces
 
 #: Bytes of parts that one call encodes.
 BATCH_BYTES = 1 << 18
-#: Known lengths that a worker keeps; beyond them it starts afresh.
-KNOWN_PARTS = 1 << 20
+#: Memory that the parts of known length may take in a worker; beyond it, it starts afresh.
+KNOWN_BYTES = 1 << 27
+#: Memory of a part's entry beside its text.
+ENTRY_BYTES = 64
 
 #: Before a single blank between two visible characters. Byte-level encodings begin a new
 #: word there, whatever surrounds it.
@@ -29,23 +32,29 @@ _SAFE = re.compile(r"(?<=\S)(?= \S)")
 class TokenLengths:
     """Token counts of texts, by the tokenizer in a JSON file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_bytes: int = KNOWN_BYTES):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.known_bytes = known_bytes
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
+        self.held = 0
 
     def _encode(self, parts: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         self.known.update(zip(parts, map(len, encoded)))
+        self.held += sum(map(sys.getsizeof, parts)) + ENTRY_BYTES * len(parts)
 
     def learn(self, parts: set[str]) -> None:
         """Encode the parts whose lengths aren't known yet."""
-        if len(self.known) > KNOWN_PARTS:
-            self.known = {"": 0}
+        if self.held > self.known_bytes:
+            self._forget()
         batch, size = [], 0
         for part in sorted(parts - self.known.keys(), key=len):
             batch.append(part)

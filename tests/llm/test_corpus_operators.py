@@ -148,6 +148,23 @@ def test_token_counts_match_whole_encoding(table, tmp_path):
     assert [found[i].n_tokens for i in range(len(texts))] == [len(own.encode(t)) for t in texts]
 
 
+def test_known_parts_stay_within_their_memory(tmp_path):
+    from tokenizers import Tokenizer, models
+
+    Tokenizer(models.BPE(vocab={"a": 0}, merges=[])).save(str(tmp_path / "own.json"))
+    lengths = token_counts.TokenLengths(str(tmp_path / "own.json"), known_bytes=10_000)
+    for n in range(1, 200):
+        assert lengths.of(["a" * n * 10]) == [n * 10]
+        assert sum(map(len, lengths.known)) < 12_000
+
+
+def test_long_spans_add_no_features(table):
+    texts = [(n, f"write to {'a' * n}@mail.example.org") for n in range(1, 300, 3)]
+    found = personal_data.find_candidates(table(texts)).select(F.explode("candidates.features").alias("f"))
+    lengths = found.select(F.explode("f").alias("f")).distinct().filter("f like 'length%'")
+    assert lengths.count() <= personal_data.LONGEST + 1
+
+
 def test_mix_meets_targets_and_repeats(table):
     rng = random.Random(7)
     docs = table([(i, prose(rng, rng.randint(1, 60)), rng.choice(["a", "b", "c", None]), None) for i in range(300)]
@@ -164,6 +181,22 @@ def test_mix_meets_targets_and_repeats(table):
     assert sorted(rows) == sorted(mixing.taken_words(docs).collect())
 
 
+def test_shards_take_what_their_quotas_say(table, monkeypatch):
+    rng = random.Random(12)
+    docs = table([(i, prose(rng, 20), "abc"[i % 3], None) for i in range(300)])
+    rows = mixing.taken_words(docs, shards=4).collect()
+    assert all(sum(r.shard_words) == r.taken for r in rows)
+    assert all(abs(sum(r.shard_words[k] for r in rows) - 1500) < 300 for k in range(4))
+
+    def one_shard_each(quotas, shards, seed):
+        return quotas.select(F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), "source_no",
+                             F.col("source_no").alias("shard"))
+
+    monkeypatch.setattr(mixing, "deal_blocks", one_shard_each)
+    for r in mixing.taken_words(docs, shards=4).collect():
+        assert r.shard_words[r.doc_id % 3 + 1] == r.taken
+
+
 def test_blocks_are_dealt_once_and_evenly(spark):
     quotas = spark.createDataFrame([(1, 100), (2, 37), (3, 0)], "source_no int, n_blocks int")
     rows = mixing.deal_blocks(quotas, 4, seed=1).collect()
@@ -262,3 +295,17 @@ def test_language_of_held_out_texts(table):
     found = by_id(language_id.identify(table([*rows[80:], (900, "12 !"), (901, None)]), model))
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, _, lang in rows[80:])
     assert found[900].lang_pred == found[901].lang_pred == "und"
+
+
+def test_relatives_are_told_apart_in_pairs():
+    rng = np.random.default_rng(13)
+    languages = np.array(["es", "fr", "it", "pt"] * 60, object)
+    x = rng.normal(0, 0.1, (240, 8)).astype(np.float32)
+    for k, name in enumerate(["es", "fr", "it", "pt"]):
+        x[languages == name, k] += 1
+    relatives = language_id.Relatives(x[:120], languages[:120])
+    assert relatives.weights.shape == (9, 6)
+    found, score = relatives.predict(x[120:])
+    assert (found == languages[120:]).all() and ((score > 0.5) & (score <= 1)).all()
+    alone = language_id.Relatives(x[:1], languages[:1])
+    assert alone.predict(x[:3])[0].tolist() == ["es"] * 3
