@@ -563,12 +563,11 @@ def stream_tick_bars(spark, tables_dir):
 
 
 def _stream_bars(spark, tables_dir, name, seconds):
-    from marketlens.streaming.bars import stream_ohlcv_bars
+    from marketlens.streaming.bars import ohlcv_bars, stream_ohlcv_bars
 
     ws, ckpt = _stream_dirs(spark, name)
     out = stream_ohlcv_bars(spark, tables_dir, ws, ckpt, seconds, glob="ticks.parquet")
-    return spark.read.parquet(out["bars"]).select("token", "ts", "open", "high", "low", "close", "volume",
-                                                  "n_ticks")
+    return ohlcv_bars(spark, out["bars"])
 
 
 def stream_hourly_bars(spark, tables_dir):

@@ -38,6 +38,13 @@ def list_versions(spark: SparkSession, root: str, complete: bool = True) -> list
     return sorted(out)
 
 
+def list_numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``folder``, in order."""
+    p, fs = _fs(spark, folder)
+    found = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(f.split("=", 1)[1]) for f in found if f.startswith(f"{name}="))
+
+
 def version_path(root: str, version: int) -> str:
     return os.path.join(root, f"version={version:06d}")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import bars as BR
 from marketlens.operators import signals as SG
-from marketlens.streaming.bars import IDS_PER_RANGE, stream_ohlcv_bars, stream_tick_bars
+from marketlens.streaming.bars import IDS_PER_RANGE, ohlcv_bars, stream_ohlcv_bars, stream_tick_bars
 from marketlens.streaming.signals import latest_board, stream_signal_board
 
 T0 = dt.datetime(2024, 3, 1, 10, 0)
@@ -105,8 +105,7 @@ def test_hourly_stream_matches_batch_and_drops_late(spark, tmp_path):
     land(spark, src, "c", late, schemas.TICKS)
     res = stream_ohlcv_bars(spark, src, out, ckpt, 3600, lateness="2 hours", max_files_per_trigger=1)
     assert first["dropped_late"] == 0 and res["dropped_late"] == 1
-    got = sorted(spark.read.parquet(res["bars"]).select("token", "ts", "open", "high", "low", "close",
-                                                        "volume", "n_ticks").collect())
+    got = sorted(ohlcv_bars(spark, res["bars"]).collect())
     everything = spark.createDataFrame(early + later, schemas.TICKS)
     want = sorted(BR.resample_ticks(everything, 3600).collect())
     assert got == want
