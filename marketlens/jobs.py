@@ -8,6 +8,7 @@ lost executor can always recompute from stored inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import uuid
@@ -20,11 +21,14 @@ from marketlens.functions.parsing import parse_published, token_of
 from marketlens.functions.text import article_text
 from marketlens.operators import alerts as AL
 from marketlens.operators import bars as BR
+from marketlens.operators import gaps as GP
+from marketlens.operators import leaders as LD
 from marketlens.operators import models as M
 from marketlens.operators import news as NW
 from marketlens.operators import outcomes as OC
 from marketlens.operators import sentiment as SE
 from marketlens.operators import signals as SG
+from marketlens.operators import trades as TR
 from marketlens.operators import views as VW
 from marketlens.operators.params import token_settings as _token_settings
 from marketlens.plans import backtest as BT
@@ -85,11 +89,11 @@ def upsert_bars(spark, tables_dir):
 
 
 def sync_bar_store(spark, tables_dir):
-    """Bootstrap, refresh or keep each token; writes quarantine and a new store version."""
+    """Bootstrap, refresh or keep each token; writes the quarantine and the store."""
     tb = _t(spark, tables_dir)
     ws = new_workspace(spark, "sync_bar_store")
     out = SY.run_sync(tb.bar_history, tb.bar_exports, tb.token_params, ws, AS_OF)
-    return spark.read.parquet(out["store"]).select(*BR.BAR_COLUMNS)
+    return SY.stored_bars(spark, out["store"]).select(*BR.BAR_COLUMNS)
 
 
 def hourly_bar_store(spark, tables_dir):
@@ -99,6 +103,20 @@ def hourly_bar_store(spark, tables_dir):
     return spark.read.parquet(sinks.write_version(HS.hourly_bars(tb.bar_history, tb.ticks), root))
 
 
+def refetch_plan(spark, tables_dir):
+    """Stretches of missing hours to request again, and whether the weekly refresh covers them."""
+    tb = _t(spark, tables_dir)
+    missing = GP.missing_stretches(HS.hourly_bars(tb.bar_history, tb.ticks), AS_OF - dt.timedelta(hours=1))
+    refresh = F.lit(AS_OF - dt.timedelta(days=config.REFRESH_DAYS)).cast("timestamp_ntz")
+    return missing.withColumn("by_refresh", F.col("first_hour") >= refresh)
+
+
+def choose_anchor(spark, tables_dir):
+    """Tokens ranked by how well their volatility announces the others' moves."""
+    tb = _t(spark, tables_dir)
+    return LD.rank_anchors(HS.hourly_bars(tb.bar_history, tb.ticks))
+
+
 def import_csv_store(spark, folder):
     """Load a folder of CSV files, one per token, into a new typed bar store."""
     root = os.path.join(new_workspace(spark, "import_csv_store"), "bars")
@@ -366,7 +384,7 @@ def batch_run(spark, tables_dir):
     tb = _t(spark, tables_dir)
     ws = new_workspace(spark, "batch_run")
     synced = SY.run_sync(tb.bar_history, tb.bar_exports, tb.token_params, ws, AS_OF)
-    store = spark.read.parquet(synced["store"])
+    store = SY.stored_bars(spark, synced["store"])
     clean = BR.clean_bars(store)
     FT.require_anchor(clean)
     training = FT.training_set(store, tb.token_params)
@@ -486,6 +504,11 @@ def signal_outcomes(spark, tables_dir):
     return OC.signal_outcomes(tb.signal_log, tb.ticks)
 
 
+def paper_trades(spark, tables_dir):
+    """What the logged signals earn a trader who holds one position per token at a time."""
+    return TR.paper_trades(signal_outcomes(spark, tables_dir))
+
+
 def apply_rescores(spark, tables_dir):
     """Write stand-in scores back into a new version of the signal log by id."""
     tb = _t(spark, tables_dir)

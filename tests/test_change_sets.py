@@ -5,7 +5,11 @@ import random
 
 import pytest
 
+from compare import compare
+from marketlens import config
+from marketlens.plans import sync
 from marketlens.sources import change_sets
+from marketlens.sources.tables import read_table
 from marketlens.streaming import bars
 from marketlens.streaming.common import write_batch
 
@@ -51,3 +55,17 @@ def test_only_touched_bars_are_written_again(spark, tmp_path):
     found = {r.ts: tuple(r)[2:] for r in bars.ohlcv_bars(spark, store).collect()}
     assert found == {t0: (5.0, 5.0, 5.0, 5.0, 1.0, 1), t0 + dt.timedelta(hours=1): (4.0, 9.0, 4.0, 9.0, 3.0, 3),
                      t0 + dt.timedelta(hours=30): (7.0, 7.0, 7.0, 7.0, 1.0, 1)}
+
+
+def test_a_later_sync_writes_only_its_refresh(spark, sf0001, tmp_path):
+    history, exports, params = (read_table(spark, sf0001, t) for t in ("bar_history", "bar_exports", "token_params"))
+    run_at, out = config.RUN_AS_OF, str(tmp_path / "out")
+    store = sync.run_sync(history, exports, params, out, run_at - dt.timedelta(days=3))["store"]
+    before = sync.stored_bars(spark, store)
+    expected = sync.sync_bar_store(before, exports, params, run_at).toPandas()
+    sync.run_sync(history, exports, params, out, run_at)
+    assert change_sets.steps(spark, store) == (0, [1])
+    written = spark.read.parquet(f"{store}/changes/step=1")
+    assert 0 < written.count() < before.count()
+    assert written.agg({"ts": "min"}).first()[0] >= run_at - dt.timedelta(days=7)
+    assert not compare(sync.stored_bars(spark, store).toPandas(), expected)
