@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from compare import compare
-from marketlens import schemas
+from marketlens import jobs, schemas
 from marketlens.plans.news_ingest import STORED_COLUMNS, ingest_news, scoring_lexicon
 from marketlens.sources.tables import read_table
 from marketlens.streaming.news import stream_news_alerts, stream_news_ingest
@@ -55,3 +55,17 @@ def test_a_title_is_announced_once(spark, tmp_path, files):
     path = stream_news_alerts(spark, source, outbox, out, checkpoint, max_files_per_trigger=files)
     found = sorted((r.news_id, r.alert_key, r.kind) for r in spark.read.parquet(path).collect())
     assert found == [(1, "One", "news"), (2, "one", "news"), (7, "Only a signal", "news"), (9, "Two ", "news")]
+
+
+@pytest.mark.parametrize("name", ["stream_signal_board", "stream_news_alerts", "stream_news_ingest"])
+def test_a_table_of_several_files_streams_like_one_file(spark, sf0001, tmp_path, name):
+    for table in ("signal_log", "news_log", "alert_outbox", "article_responses", "lexicon"):
+        rows = read_table(spark, sf0001, table)
+        if table == "news_log":
+            rows = rows.filter("id % 10 = 0")  # The whole log knows every title already.
+        rows.repartition(3).write.parquet(str(tmp_path / "folders" / f"{table}.parquet"))
+        one = tmp_path / "files" / f"{table}.parquet"
+        one.parent.mkdir(exist_ok=True)
+        rows.toPandas().to_parquet(one, coerce_timestamps="us")
+    files, folders = (getattr(jobs, name)(spark, str(tmp_path / kind)).toPandas() for kind in ("files", "folders"))
+    assert len(files) and not compare(folders, files)
