@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import nan_to_null, truncate_ntz
-from marketlens.operators.bars import distinct_ticks
+from marketlens.functions.parsing import nan_to_null, token_of, truncate_ntz
 
 DAY, HOUR = 86400, 3600
 
@@ -53,7 +52,9 @@ def signal_outcomes(signal_log: DataFrame, ticks: DataFrame) -> DataFrame:
         nan_to_null("take_profit").alias("_take"), nan_to_null("stop_loss").alias("_stop"))
     levels = signals.select("id", "token", "created_at", "_take", "_stop") \
         .filter(F.col("_take").isNotNull() | F.col("_stop").isNotNull())
-    trades = distinct_ticks(ticks.filter(F.col("price") > 0)).select("token", "ts", "tick_id", "price")
+    # Redelivered ticks are copies: they change neither an extreme nor the first trade at a level.
+    trades = ticks.filter((F.col("price") > 0) & ~F.isnan("price")).select(
+        token_of("ticker").alias("token"), "ts", "tick_id", "price")
 
     days = _with_next(levels, _first_later(levels, _extremes(trades, DAY), DAY, F.lit(True)), DAY)
     same_day = truncate_ntz("_at", DAY) == F.col("_in")

@@ -28,3 +28,8 @@ def test_first_level_reached(spark):
         0: ("stop_loss", 98.5, -0.015), 1: ("take_profit", 104.0, 0.04), 2: ("no_levels", None, None),
         3: ("open", None, None), 4: ("stop_loss", 98.5, None), 6: ("take_profit", 102.0, 0.02),
         7: ("take_profit", 150.0, 0.5)}
+
+
+def test_trades_are_not_shuffled_by_their_id(spark, capsys):
+    signal_outcomes(spark.createDataFrame([], LOG), spark.createDataFrame([], TICKS)).explain()
+    assert "hashpartitioning(tick_id" not in capsys.readouterr().out
