@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from marketlens.operators import models as M
+from marketlens.operators import tree_scores as TS
 from marketlens.plans import modeling as MD
 from marketlens.sources import sinks
 
@@ -54,6 +55,14 @@ def test_scores_equal_the_library(spark, rows, saved):
         {k: p for k, p in expected.items() if k[1] == 2}, abs=1e-9)
 
 
+def test_models_are_not_sent_to_every_task_and_long_series_are_dealt_out(spark, rows, saved, capsys):
+    scored = TS.score_versions(rows, saved[0], [1, 2], rows_per_part=40)
+    assert {(r.token, r.version, r.ts): r.probability for r in scored.collect()} == pytest.approx(saved[1], abs=1e-9)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "forall" not in plan
+
+
 def test_rows_without_a_model_or_a_feature_score_zero(spark, rows, saved):
     few = rows.filter("id < 3").withColumn("trend", F.when(F.col("id") == 0, None)
                                            .when(F.col("id") == 1, float("nan")).otherwise(F.col("trend")))
