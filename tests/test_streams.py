@@ -13,7 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from marketlens import schemas
+from marketlens import jobs, schemas
 from marketlens.operators import bars as BR
 from marketlens.operators import signals as SG
 from marketlens.streaming.bars import IDS_PER_RANGE, ohlcv_bars, stream_ohlcv_bars, stream_tick_bars
@@ -132,6 +132,17 @@ def test_signal_board_stream_matches_batch(spark, tmp_path):
     assert {r.token: r.id for r in got} == {"BTC": 3, "SOL": 2, "XRP": 5}
 
 
+@pytest.mark.parametrize("name, source", [
+    ("stream_live_cycle", "ticks"),
+])
+def test_a_stream_whose_table_has_no_file_yet_gives_no_rows(spark, sf0001, tmp_path, name, source):
+    for table in schemas.TABLES:
+        if table != source:
+            (tmp_path / f"{table}.parquet").symlink_to(os.path.join(sf0001, f"{table}.parquet"))
+    found = getattr(jobs, name)(spark, str(tmp_path))
+    assert found.count() == 0 and {"created_at"} <= set(found.columns)
+
+
 def test_replayed_batch_keeps_its_output(spark, tmp_path):
     from marketlens.streaming.common import read_batches, write_batch
 
