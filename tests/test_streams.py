@@ -134,6 +134,8 @@ def test_signal_board_stream_matches_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("name, source", [
     ("stream_live_cycle", "ticks"),
+    ("stream_news_alerts", "news_log"),
+    ("stream_news_ingest", "article_responses"),
 ])
 def test_a_stream_whose_table_has_no_file_yet_gives_no_rows(spark, sf0001, tmp_path, name, source):
     for table in schemas.TABLES:
