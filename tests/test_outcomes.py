@@ -3,6 +3,7 @@
 import datetime as dt
 
 from marketlens.operators.outcomes import signal_outcomes
+from marketlens.operators.trades import paper_trades
 
 T0 = dt.datetime(2026, 1, 1, 10, 30)
 LOG = ("id long, token string, price double, probability double, signal_status string, take_profit double, "
@@ -31,5 +32,7 @@ def test_first_level_reached(spark):
 
 
 def test_trades_are_not_shuffled_by_their_id(spark, capsys):
-    signal_outcomes(spark.createDataFrame([], LOG), spark.createDataFrame([], TICKS)).explain()
-    assert "hashpartitioning(tick_id" not in capsys.readouterr().out
+    outcomes = signal_outcomes(spark.createDataFrame([], LOG), spark.createDataFrame([], TICKS))
+    for found in (outcomes, paper_trades(outcomes)):
+        found.explain()
+        assert "hashpartitioning(tick_id" not in capsys.readouterr().out
