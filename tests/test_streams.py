@@ -134,6 +134,7 @@ def test_signal_board_stream_matches_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("name, source", [
     ("stream_live_cycle", "ticks"),
+    ("stream_signal_scan", "ticks"),
     ("stream_signal_board", "signal_log"),
     ("stream_news_alerts", "news_log"),
     ("stream_news_ingest", "article_responses"),
