@@ -36,3 +36,17 @@ def test_trades_are_not_shuffled_by_their_id(spark, capsys):
     for found in (outcomes, paper_trades(outcomes)):
         found.explain()
         assert "hashpartitioning(tick_id" not in capsys.readouterr().out
+
+
+def test_trades_pass_the_signals_without_a_sort(spark, capsys):
+    found = signal_outcomes(spark.createDataFrame([], LOG), spark.createDataFrame([], TICKS))
+    found.explain()
+    assert capsys.readouterr().out.count("ShuffledHashJoin") == 2
+
+
+def test_first_trade_within_busy_minutes(spark):
+    # Made-up trades every five seconds; only some reach a level, the last two at the same moment.
+    trades = [(s / 60, 100.0) for s in range(5, 7200, 5)] + [(0.5, 103.5), (61.25, 98.0), (61.25, 97.0)]
+    signals = [(100.0, "LONG", 103.0, 98.8), (100.0, "LONG", 104.0, 98.8), (100.0, "LONG", 104.0, 97.5)]
+    assert settle(spark, signals, trades) == {
+        0: ("take_profit", 103.5, 0.035), 1: ("stop_loss", 98.0, -0.02), 2: ("stop_loss", 97.0, -0.03)}
