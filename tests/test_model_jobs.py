@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import config, jobs, schemas
+from marketlens.operators.bars import clean_bars
+from marketlens.plans import features
 
 TOKENS = ["BTC"] + [f"T{i}" for i in range(11)]
 
@@ -59,5 +61,8 @@ def test_scan_of_many_tokens(spark, tables):
     check_scan(run(spark, "scan_signals", tables))
 
 
-def test_batch_run_over_many_tokens(spark, tables):
+def test_batch_run_over_many_tokens(spark, tables, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(features, "clean_bars", lambda history: cleaned.append(history) or clean_bars(history))
     check_scan(run(spark, "batch_run", tables))
+    assert len(cleaned) == 1  # training and scoring share the prepared bars
