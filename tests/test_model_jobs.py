@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import config, jobs, schemas
+from marketlens.operators import bars as bar_operators
 from marketlens.operators.bars import clean_bars
 from marketlens.plans import features
 
@@ -39,8 +40,18 @@ def run(spark, name, tables):
     return {r.token: r for r in rows}
 
 
-def test_status_of_many_tokens(spark, tables):
+@pytest.fixture
+def cleaned(monkeypatch):
+    """The histories that a job has cleaned."""
+    histories = []
+    for module in (bar_operators, features):
+        monkeypatch.setattr(module, "clean_bars", lambda history: histories.append(history) or clean_bars(history))
+    return histories
+
+
+def test_status_of_many_tokens(spark, tables, cleaned):
     found = run(spark, "model_status", tables)
+    assert len(cleaned) == 1  # training and the list of tokens share the clean bars
     assert {t: r.status for t, r in found.items()} == {t: "Ready" for t in TOKENS} | {"NONE": "Missing"}
     assert {tuple(r.features) for r in found.values()} == {config.FEATURES}
 
